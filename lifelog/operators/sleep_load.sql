@@ -1,0 +1 @@
+SELECT * FROM sleep_table

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lifelog.functions.dates import EPOCH_MS_LIMIT
 from lifelog.operators import journal
 from lifelog.operators.calendar import CALENDAR_START, mood_groups
-from lifelog.sources.tables import current_snapshot, read_landed
+from lifelog.sources.tables import read_landed
 
 AS_OF = date(2024, 7, 1)
 DAYS = 90
@@ -73,21 +73,21 @@ def entry_details(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS) -> Dat
 
 
 def daily_avgs(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS) -> DataFrame:
-    """Mean mood value per owner and day, to two decimals (halves away from zero).
-
-    The mean is rounded from the exact sum and count, as a decimal, so no
-    binary error moves a half.
-    """
+    """Mean mood value per owner and day over recent entries, to two decimals."""
     details = entry_details(spark, root, as_of, days)
     return daily_means(details)
 
 
 def daily_means(details: DataFrame) -> DataFrame:
+    """Mean per owner and day, rounded to two decimals with halves away from zero.
+
+    Mood values are positive, so ``floor((200 s + n) / 2n) / 100`` is that
+    rounding of ``s / n``, computed exactly on integers.
+    """
     agg = details.groupBy("owner_id", "day").agg(F.sum("mood_value").alias("_s"),
                                                  F.count("mood_value").alias("_n"))
-    exact = F.col("_s").cast("decimal(38,0)") / F.col("_n").cast("decimal(38,0)")
-    return agg.select("owner_id", "day",
-                      F.round(exact, 2).cast("double").alias("avg_mood_value"))
+    hundredths = F.expr("(200 * _s + _n) div (2 * _n)")
+    return agg.select("owner_id", "day", (hundredths / F.lit(100.0)).alias("avg_mood_value"))
 
 
 def _tag_uses(spark, root, as_of, days) -> DataFrame:
