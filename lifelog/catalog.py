@@ -5,7 +5,7 @@ Used by the command line (``python -m lifelog``) and by the tests.
 
 from __future__ import annotations
 
-from lifelog.operators import journal, sleep, views
+from lifelog.operators import activities, goals, journal, mood, quality, sleep, sleep_reports, views
 from lifelog.sources import sleep_downloads
 
 QUERIES = {
@@ -34,4 +34,40 @@ QUERIES = {
     "sleep_stages": sleep.sleep_stages,
     "classic_level_counts": sleep.classic_level_counts,
     "sleep_rejects": sleep_downloads.sleep_rejects,
+    "mood_by_activity": mood.mood_by_activity,
+    "mood_streaks": mood.mood_streaks,
+    "weekly_mood": mood.weekly_mood,
+    "mood_by_weekday": mood.mood_by_weekday,
+    "monthly_mood": mood.monthly_mood,
+    "mood_distribution": mood.mood_distribution,
+    "rolling_mood_7d": mood.rolling_mood_7d,
+    "mood_change_days": mood.mood_change_days,
+    "weekend_mood_gap": mood.weekend_mood_gap,
+    "entry_hour_profile": mood.entry_hour_profile,
+    "goal_streaks": goals.goal_streaks,
+    "goal_completion_rate": goals.goal_completion_rate,
+    "goal_checkin_orphans": goals.goal_checkin_orphans,
+    "goal_tag_usage": goals.goal_tag_usage,
+    "tag_cooccurrence": activities.tag_cooccurrence,
+    "tag_usage_by_month": activities.tag_usage_by_month,
+    "global_top_activities": activities.global_top_activities,
+    "approx_distinct_activities": activities.approx_distinct_activities,
+    "approx_top_activities": activities.approx_top_activities,
+    "duplicate_entries": quality.duplicate_entries,
+    "orphan_references": quality.orphan_references,
+    "date_anomalies": quality.date_anomalies,
+    "snapshot_diff": quality.snapshot_diff,
+    "owner_overview": quality.owner_overview,
+    "sleep_mood_join": sleep_reports.sleep_mood_join,
+    "mood_sleep_correlation": sleep_reports.mood_sleep_correlation,
+    "sleep_weekly_summary": sleep_reports.sleep_weekly_summary,
+    "sleep_stage_shares": sleep_reports.sleep_stage_shares,
+    "nap_frequency": sleep_reports.nap_frequency,
+    "sleep_regularity": sleep_reports.sleep_regularity,
+    "sleep_efficiency_trend": sleep_reports.sleep_efficiency_trend,
+    "sleep_quality_distribution": sleep_reports.sleep_quality_distribution,
+    "approx_sleep_quantiles": sleep_reports.approx_sleep_quantiles,
+    "mood_by_sleep_quality": sleep_reports.mood_by_sleep_quality,
+    "sleep_tag_agreement": sleep_reports.sleep_tag_agreement,
+    "sleep_revisions": sleep_reports.sleep_revisions,
 }

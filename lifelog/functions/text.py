@@ -17,15 +17,16 @@ def normalize_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name.strip()).lower()
 
 
-@pandas_udf(StringType())
-def _normalized(names: pd.Series) -> pd.Series:
-    return names.map(normalize_text)
-
-
 def normalized_name(name: Column) -> Column:
-    """The normal form of an activity or group name.
+    """The normal form of an activity or group name (see :func:`normalize_text`).
 
     Spark has no Unicode NFC function, so this is one Arrow-batched pandas UDF.
-    Apply it to a dimension (tags, groups), never to the per-use fact rows.
+    Its body is local, so it ships by value and executors need no copy of
+    this package. Apply it to a dimension (tags, groups), never to per-use rows.
     """
-    return _normalized(name)
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: None if s is None else ud.normalize("NFC", s.strip()).lower())
+
+    return pandas_udf(normalize, StringType())(name)
