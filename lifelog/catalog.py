@@ -6,7 +6,9 @@ Used by the command line (``python -m lifelog``) and by the tests.
 from __future__ import annotations
 
 from lifelog.operators import activities, goals, journal, mood, quality, sleep, sleep_reports, views
-from lifelog.sources import sleep_downloads
+from lifelog.plans import journal_load, sleep_load
+from lifelog.sources import backups, sleep_downloads
+from lifelog.streaming import ingest, sleep_stream
 
 QUERIES = {
     "clean_entries": journal.entries_table,
@@ -16,7 +18,7 @@ QUERIES = {
     "clean_goals": journal.goals_table,
     "clean_goal_entries": journal.goal_entries_table,
     "entry_tags": journal.entry_tags_table,
-    "clean_prefs": journal.prefs_table,
+    "clean_prefs": journal_load.stored_prefs,
     "entry_details": views.entry_details,
     "daily_avgs": views.daily_avgs,
     "activity_summary": views.activity_summary,
@@ -70,4 +72,13 @@ QUERIES = {
     "mood_by_sleep_quality": sleep_reports.mood_by_sleep_quality,
     "sleep_tag_agreement": sleep_reports.sleep_tag_agreement,
     "sleep_revisions": sleep_reports.sleep_revisions,
+    "pick_backup": backups.pick_backup,
+    "new_backups": backups.new_backups,
+    "decode_backups": backups.decode_backups,
+    "backup_rejects": backups.backup_rejects,
+    "backup_inventory": backups.backup_inventory,
+    "archive_snapshots": journal_load.archive_snapshots,
+    "incremental_ingest": ingest.incremental_ingest,
+    "sleep_load": sleep_load.sleep_load,
+    "sleep_stream": sleep_stream.sleep_stream,
 }
