@@ -33,11 +33,14 @@ def mood_sleep_correlation(spark: SparkSession, root: str, as_of=AS_OF, days=DAY
                            min_days: int = 3) -> DataFrame:
     """Pearson correlation of main-sleep hours and that day's mood, per owner."""
     j = sleep_mood_join(spark, root, as_of, days)
+    # Built from population moments: ``corr`` itself divides by a zero
+    # variance under ANSI mode, while here that case is simply NULL.
     agg = j.groupBy("owner_id").agg(
-        F.count("*").alias("days"), F.corr("sleep_hours", "avg_mood_value").alias("_r"),
+        F.count("*").alias("days"), F.covar_pop("sleep_hours", "avg_mood_value").alias("_cov"),
         F.var_pop("sleep_hours").alias("_vx"), F.var_pop("avg_mood_value").alias("_vy"),
         F.avg("sleep_hours").alias("mean_hours"), F.avg("avg_mood_value").alias("mean_mood"))
-    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_r"))
+    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
+               F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")))
     return agg.where(F.col("days") >= min_days).select("owner_id", "days", r.alias("r"),
                                                        "mean_hours", "mean_mood")
 

@@ -59,6 +59,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
         fresh = (best.join(ledger, "owner_id", "left")
                  .where(F.col("_current").isNull() | (F.col("file_name") > F.col("_current")))
                  .select("owner_id", "file_name")).checkpoint()
+        if fresh.isEmpty():
+            return
         chosen = decoded.join(fresh, ["owner_id", "file_name"], "left_semi")
         owners = fresh.select("owner_id")
         for key, table in schemas.COLLECTION_TABLES.items():

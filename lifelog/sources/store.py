@@ -4,9 +4,9 @@ Tables are partitioned by a fixed number of owner hash buckets. Replacing
 some owners rewrites only their buckets: the rows of other owners in those
 buckets are carried over, the merged buckets are staged in a fresh folder
 (Spark cannot overwrite a path it is reading) and then swapped in with a
-dynamic partition overwrite. A bucket left with no rows is overwritten with
-an empty file, so a replaced owner never keeps stale rows. Every write is a
-whole-bucket overwrite, so a retried or replayed run gives the same table.
+dynamic partition overwrite, so a replaced owner never keeps stale rows.
+Every write is a whole-bucket overwrite, so a retried or replayed run gives
+the same table.
 """
 
 from __future__ import annotations
@@ -42,14 +42,14 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def _write_empty_bucket(spark: SparkSession, path: str, rows: DataFrame, bucket: int) -> None:
-    """Overwrite one bucket with a single empty file that still carries the schema."""
+    """Give a table with no rows one empty file that still carries the schema."""
     empty = spark.createDataFrame([], rows.drop(BUCKET).schema)
     empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """A stored table without its bucket column or bucket markers."""
+    return spark.read.parquet(path).where(F.col("owner_id").isNotNull()).drop(BUCKET)
 
 
 def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: DataFrame,
@@ -58,31 +58,31 @@ def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: Data
 
     ``owners`` holds the refreshed owner ids (column ``owner_id``); an owner
     listed there with no ``rows`` ends up with none. Other owners are untouched.
+    Each replaced bucket also gets one marker row with a NULL owner, so that a
+    bucket whose owners all lost their rows is still overwritten in the same
+    job; :func:`read` skips the markers.
     """
     owners = owners.select("owner_id").distinct()
     new = rows.withColumn(BUCKET, owner_bucket(F.col("owner_id"), buckets))
     affected = owners.select(owner_bucket(F.col("owner_id"), buckets).alias(BUCKET)).distinct()
+    markers = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in new.schema.fields if f.name != BUCKET], BUCKET)
     if exists(spark, path):
         old = spark.read.parquet(path)
-        kept = (old.join(affected, BUCKET, "left_semi").join(owners, "owner_id", "left_anti")
-                .select(*new.columns))
-        merged = kept.unionByName(new)
+        kept = (old.where(F.col("owner_id").isNotNull()).join(affected, BUCKET, "left_semi")
+                .join(owners, "owner_id", "left_anti").select(*new.columns))
+        merged = kept.unionByName(new).unionByName(markers)
+        staging = fresh_dir(spark, "staging")
+        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        source = spark.read.schema(new.schema).parquet(staging)
     else:
-        merged = new
-    staging = fresh_dir(spark, "staging")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(new.schema).parquet(staging)
-    # Listed before the swap, since ``owners`` may be derived from this table.
-    # At most ``buckets`` small integers come back to the driver.
-    emptied = [row[BUCKET] for row in
-               affected.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()]
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staging, source = None, new.unionByName(markers).repartition(BUCKET)
+    (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
-    for bucket in emptied:
-        _write_empty_bucket(spark, path, new, bucket)
     if not exists(spark, path):
         _write_empty_bucket(spark, path, new, 0)
-    _remove_own(spark, staging)
+    if staging:
+        _remove_own(spark, staging)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
@@ -93,7 +93,7 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
     """
     new = rows.withColumn(BUCKET, owner_bucket(F.col("owner_id"), buckets))
     if exists(spark, path):
-        new = new.join(spark.read.parquet(path).select(*key), key, "left_anti")
+        new = new.join(read(spark, path).select(*key), key, "left_anti")
     staging = fresh_dir(spark, "staging")
     new.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     staged = spark.read.schema(new.schema).parquet(staging)
