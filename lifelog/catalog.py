@@ -78,6 +78,7 @@ QUERIES = {
     "backup_rejects": backups.backup_rejects,
     "backup_inventory": backups.backup_inventory,
     "archive_snapshots": journal_load.archive_snapshots,
+    "journal_load": journal_load.journal_load,
     "incremental_ingest": ingest.incremental_ingest,
     "sleep_load": sleep_load.sleep_load,
     "sleep_stream": sleep_stream.sleep_stream,

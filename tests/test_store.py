@@ -37,3 +37,16 @@ def test_append_new_is_idempotent(spark, scratch):
     assert store.append_new(spark, path, data, ["owner_id", "v"]) == 0
     assert store.append_new(spark, path, rows(spark, [(1, "a"), (1, "z")]), ["owner_id", "v"]) == 1
     assert store.read(spark, path).count() == 3
+
+
+def test_registered_views_answer_sql(spark):
+    from lifelog.plans.publish import register_views
+    from tests.conftest import data_root
+
+    names = register_views(spark, data_root("sf0.001"))
+    assert "daily_avgs" in names and "calendar" in names
+    n = spark.sql("SELECT count(*) FROM daily_avgs d JOIN clean_entries e "
+                  "ON d.owner_id = e.owner_id AND d.day = e.date").first()[0]
+    assert n > 0
+    row = spark.sql("SELECT DayName, IsWeekend FROM calendar WHERE Date = DATE'2024-06-30'").first()
+    assert tuple(row) == ("Sunday", True)
