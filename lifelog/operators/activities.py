@@ -33,10 +33,9 @@ def tag_cooccurrence(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS) ->
 def tag_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
     """All-time uses of each tag per owner and month, with its name and group."""
     current = journal.snapshot(spark, root, "journal_entries")
-    months = journal.clean_entries(current).where(F.col("date").isNotNull()).select(
-        "owner_id", F.col("id").alias("entry_id"), month_start(F.col("date")).alias("month"))
-    uses = (journal.entry_tags(current).where(F.col("tag") != 0)
-            .join(months, ["owner_id", "entry_id"])
+    month = month_start(journal.entry_day()).alias("month")
+    uses = (journal.entry_tags(current, month)
+            .where((F.col("tag") != 0) & F.col("month").isNotNull())
             .groupBy("owner_id", "tag", "month").agg(F.count("*").alias("uses")))
     tags = journal.tags_table(spark, root).select(
         "owner_id", F.col("id").alias("tag"), F.col("name").alias("activity"), "id_tag_group")

@@ -62,9 +62,7 @@ def goal_tag_usage(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
              .select("owner_id", "goal_id", "id_tag", F.col("date").alias("_lo"),
                      F.coalesce(F.col("date_end"), F.lit(as_of)).alias("_hi")))
     current = journal.snapshot(spark, root, "journal_entries")
-    entry_days = journal.clean_entries(current).select("owner_id", F.col("id").alias("entry_id"),
-                                                       "date")
-    daily_uses = (journal.entry_tags(current).join(entry_days, ["owner_id", "entry_id"])
+    daily_uses = (journal.entry_tags(current, journal.entry_day().alias("date"))
                   .where(F.col("date").isNotNull())
                   .groupBy("owner_id", F.col("tag").alias("id_tag"), "date")
                   .agg(F.count("*").alias("_uses")))

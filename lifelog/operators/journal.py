@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog.functions import epoch_ms_to_ts
@@ -69,18 +69,25 @@ def clean_goal_entries(current: DataFrame) -> DataFrame:
                           ts.cast("date").alias("date"))
 
 
-def entry_tags(current_entries: DataFrame) -> DataFrame:
+def entry_tags(current_entries: DataFrame, *keep) -> DataFrame:
     """One row per listed tag of each entry; an untagged entry gives tag 0.
 
-    ``explode_outer`` keeps repeats and unknown ids; it is a narrow step.
+    Repeats and unknown ids stay. ``keep`` names more columns of the entry to
+    carry onto each row (its day, say), so callers never join the bridge back
+    to the entries; the explode is a narrow step.
     """
     if not {"id", "tags"} <= set(current_entries.columns):
         raise ValueError("entry_tags needs the raw entries with 'id' and 'tags'")
     tags = F.when(F.size("tags") > 0, F.col("tags")).otherwise(F.array(F.lit(0).cast("long")))
-    return current_entries.select("owner_id", F.col("id").alias("entry_id"),
+    return current_entries.select("owner_id", F.col("id").alias("entry_id"), *keep,
                                   F.explode(tags).alias("tag"))
 
 
+def entry_day() -> Column:
+    """The day of a raw entry's epoch, as clean_entries computes it."""
+    return epoch_ms_to_ts("datetime").cast("date")
+
+
 def pivot_prefs(prefs: DataFrame) -> DataFrame:
     """One typed row of the four required settings per owner and backup.
 

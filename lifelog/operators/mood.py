@@ -22,13 +22,20 @@ def _owner_totals(df: DataFrame, name: str = "_total") -> DataFrame:
 
 
 def mood_by_activity(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS) -> DataFrame:
-    """Mean mood of entries with each activity against the owner's other entries."""
+    """Mean mood of entries with each activity against the owner's other entries.
+
+    The entry's tag list rides along through the mood joins, so the per-tag
+    rows come from exploding it rather than from joining a bridge back.
+    """
     current = recent_current_entries(spark, root, as_of, days)
-    details = _entry_details(journal.clean_entries(current), journal.moods_table(spark, root),
-                             mood_groups(spark)).select("owner_id", "entry_id", "mood_value")
-    tagged = (journal.entry_tags(current).where(F.col("tag") != 0)
-              .select("owner_id", "entry_id", "tag").distinct())
-    per_tag = (tagged.join(details, ["owner_id", "entry_id"])
+    moods = journal.moods_table(spark, root).select("owner_id", F.col("id").alias("mood"),
+                                                    "mood_group_id", "mood_value")
+    groups = F.broadcast(mood_groups(spark).select(F.col("id").alias("mood_group_id")))
+    details = (current.select("owner_id", "id", "mood", "tags").join(moods, ["owner_id", "mood"])
+               .join(groups, "mood_group_id"))
+    distinct_tags = F.array_distinct(F.filter(F.coalesce(F.col("tags"), F.array()),
+                                              lambda t: t != 0))
+    per_tag = (details.select("owner_id", "mood_value", F.explode(distinct_tags).alias("tag"))
                .groupBy("owner_id", "tag")
                .agg(F.count("*").alias("entries"), F.sum("mood_value").alias("_s")))
     totals = details.groupBy("owner_id").agg(F.count("*").alias("_n_all"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lifelog.functions.dates import EPOCH_MS_LIMIT
 from lifelog.operators import journal
 from lifelog.operators.calendar import CALENDAR_START, mood_groups
-from lifelog.sources.tables import read_landed
+from lifelog.sources.tables import latest_names, read_landed
 
 AS_OF = date(2024, 7, 1)
 DAYS = 90
@@ -43,7 +43,7 @@ def recent_current_entries(spark: SparkSession, root: str, as_of=AS_OF, days=DAY
     raw = read_landed(spark, root, "journal_entries")
     first_ms = int((_cutoff(as_of, days) + timedelta(days=1) - date(1970, 1, 1)).total_seconds()) * 1000
     window_rows = raw.where((F.col("datetime") >= first_ms) & (F.col("datetime") <= EPOCH_MS_LIMIT))
-    latest = raw.groupBy("owner_id").agg(F.max("backup_name").alias("backup_name"))
+    latest = latest_names(raw)
     current = (window_rows.join(latest, ["owner_id", "backup_name"], "left_semi")
                .dropDuplicates(["owner_id", "id"]))
     day = journal.epoch_ms_to_ts("datetime").cast("date")
@@ -141,13 +141,11 @@ def sleep_trend(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS,
                 tag_ids=SLEEP_TAG_IDS) -> DataFrame:
     """Per owner and recent day, the distinct sleep tags used and their score."""
     entries = recent_current_entries(spark, root, as_of, days)
-    days_of = journal.clean_entries(entries).select("owner_id", F.col("id").alias("entry_id"), "date")
-    bridge = journal.entry_tags(entries).where(F.col("tag").isin(*tag_ids))
+    bridge = (journal.entry_tags(entries, journal.entry_day().alias("day"))
+              .where(F.col("tag").isin(*tag_ids)))
     tags = journal.tags_table(spark, root).where(F.col("id").isin(*tag_ids)).select(
         "owner_id", F.col("id").alias("tag"), F.col("name").alias("sleep_status"))
-    used = (bridge.join(days_of, ["owner_id", "entry_id"])
-            .select("owner_id", F.col("date").alias("day"), "tag").distinct()
-            .join(tags, ["owner_id", "tag"]))
+    used = bridge.select("owner_id", "day", "tag").distinct().join(tags, ["owner_id", "tag"])
     return (used.select("owner_id", "day", "sleep_status").distinct()
             .withColumn("value", sleep_tag_value(F.col("sleep_status"))))
 

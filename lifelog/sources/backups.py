@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lifelog import schemas
-from lifelog.sources.tables import read_landed
+from lifelog.sources.tables import latest_names, read_landed
 
 MEMBER = "backup.journal"
 COLLECTIONS = ("customMoods", "dayEntries", "tags", "tag_groups", "goals", "goalEntries", "prefs")
@@ -62,7 +62,7 @@ def pick(files: DataFrame, as_of: date) -> DataFrame:
 
 def landed_names(entries: DataFrame) -> DataFrame:
     """Each owner's last processed snapshot: the greatest landed backup name."""
-    return entries.groupBy("owner_id").agg(F.max("backup_name").alias("landed_name"))
+    return latest_names(entries).withColumnRenamed("backup_name", "landed_name")
 
 
 def gate_new(picked: DataFrame, landed: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
 
 
+def latest_names(raw: DataFrame) -> DataFrame:
+    """Each owner's newest snapshot name: one row per owner, from two pruned columns."""
+    return raw.groupBy("owner_id").agg(F.max("backup_name").alias("backup_name"))
+
+
 def current_snapshot(raw: DataFrame, key: list[str] | tuple[str, ...] = ("id",)) -> DataFrame:
     """Rows of each owner's newest snapshot, exact copies once.
 
@@ -29,7 +34,7 @@ def current_snapshot(raw: DataFrame, key: list[str] | tuple[str, ...] = ("id",))
     hot owner's partitions when it does not. Rows equal in owner, snapshot
     and key are copies, so one per key remains.
     """
-    latest = raw.groupBy("owner_id").agg(F.max("backup_name").alias("backup_name"))
+    latest = latest_names(raw)
     current = raw.join(latest, ["owner_id", "backup_name"], "left_semi")
     return current.dropDuplicates(["owner_id", *key])
 
