@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog.functions import clock_text, minute_label, one_decimal_hours, round_half_even_div
-from lifelog.sources.sleep_downloads import in_window, newest_logs, sleep_occurrences
+from lifelog.sources.sleep_downloads import (CLASSIC_LEVELS, in_window, newest_logs,
+                                             sleep_occurrences)
 
 SUMMARY_STAGES = [("deep", "deep_sleep"), ("light", "light_sleep"), ("rem", "rem_sleep"),
                   ("wake", "wake")]
-CLASSIC_LEVELS = ("asleep", "awake", "restless")
 
 SLEEP_COLUMNS = [
     "owner_id", "date", "duration_milliseconds", "duration_seconds", "duration_minutes",
@@ -40,22 +40,16 @@ def classify(ms: Column, start: Column, end: Column) -> Column:
             .otherwise(F.lit("nap")))
 
 
-def level_count(data: Column, level: str) -> Column:
-    return F.coalesce(F.size(F.filter(data, lambda seg: seg["level"] == level)), F.lit(0)).cast("long")
-
-
 def flatten(logs: DataFrame) -> DataFrame:
     """Kept logs (see :func:`newest_logs`) -> the thirty typed columns."""
     log = F.col("log")
     ms = F.coalesce(log["duration"], F.lit(0)).cast("long")
     summary = log["levels"]["summary"]
-    classic = log["type"] == "classic"
     stage_cols = []
     for stage, prefix in SUMMARY_STAGES:
         stage_cols += [summary[stage]["count"].alias(f"{prefix}_count"),
                        summary[stage]["minutes"].alias(f"{prefix}_minutes")]
-    counts = {lvl: F.when(classic, level_count(log["levels"]["data"], lvl)).cast("long")
-              for lvl in CLASSIC_LEVELS}
+    counts = {lvl: F.col("classic_counts")[lvl] for lvl in CLASSIC_LEVELS}
     out = logs.select(
         "owner_id", "date",
         ms.alias("duration_milliseconds"),

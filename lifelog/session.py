@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size rather than to the
+    # core count: small stages then run as few tasks, large ones keep 64 MB each.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot owner can hold a third of all rows; split its join partitions.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",

@@ -13,13 +13,21 @@ from lifelog.functions import parse_local_date, parse_local_ts
 from lifelog.sources.tables import read_landed
 
 REJECT_REASONS = ("bad_start", "bad_end", "bad_date")
+CLASSIC_LEVELS = ("asleep", "awake", "restless")
+
+
+def level_count(data: Column, level: str) -> Column:
+    """Segments of ``data`` whose level is exactly ``level``; 0 when there are none."""
+    return F.coalesce(F.size(F.filter(data, lambda seg: seg["level"] == level)), F.lit(0)).cast("long")
 
 
 def occurrences(responses: DataFrame) -> DataFrame:
     """One row per log element of every response, with parsed times.
 
     Columns: owner_id, response_name, fetched_at, log (the raw struct),
-    start_time, end_time, date, reason (NULL when the log reads cleanly).
+    start_time, end_time, date, reason (NULL when the log reads cleanly) and
+    classic_counts: for 'classic' logs, the asleep, awake and restless
+    segments counted from ``levels.data`` (the summary's counts are unreliable).
     """
     logs = responses.select("owner_id", "response_name", "fetched_at",
                             F.explode("sleep").alias("log"))
@@ -29,9 +37,12 @@ def occurrences(responses: DataFrame) -> DataFrame:
     reason = (F.when(start.isNull(), F.lit(REJECT_REASONS[0]))
               .when(end.isNull(), F.lit(REJECT_REASONS[1]))
               .when(day.isNull(), F.lit(REJECT_REASONS[2])))
+    data = F.col("log.levels.data")
+    counts = F.when(F.col("log.type") == "classic",
+                    F.struct(*[level_count(data, lvl).alias(lvl) for lvl in CLASSIC_LEVELS]))
     return logs.select("owner_id", "response_name", "fetched_at", "log",
                        start.alias("start_time"), end.alias("end_time"), day.alias("date"),
-                       reason.alias("reason"))
+                       reason.alias("reason"), counts.alias("classic_counts"))
 
 
 def rejects(occ: DataFrame) -> DataFrame:
@@ -47,13 +58,26 @@ def newest_logs(occ: DataFrame) -> DataFrame:
     The winner is the occurrence from the latest ``fetched_at``, ties to the
     greater response name. A ``max_by`` aggregate on (owner, start time) is
     combined map-side, so repeats of a log shrink before the shuffle and a
-    heavy owner's logs still spread over all reducers.
+    heavy owner's logs still spread over all reducers. The segment list, the
+    bulk of a log, is dropped first: only its classic counts are reported.
     """
     good = occ.where(F.col("reason").isNull())
+    return keep_newest(good.select("owner_id", "start_time", slim_log().alias("log"),
+                                   "classic_counts", "end_time", "date", "response_name",
+                                   "fetched_at"))
+
+
+def slim_log() -> Column:
+    """The log struct without ``levels.data``."""
+    return F.col("log").withField("levels", F.col("log.levels").dropFields("data"))
+
+
+def keep_newest(versions: DataFrame) -> DataFrame:
+    """One row per owner and start time: the version with the latest (fetched_at, response_name)."""
     order = F.struct("fetched_at", "response_name")
-    win = good.groupBy("owner_id", "start_time").agg(
-        F.max_by(F.struct("log", "end_time", "date", "response_name", "fetched_at"), order)
-        .alias("_w"))
+    win = versions.groupBy("owner_id", "start_time").agg(
+        F.max_by(F.struct("log", "classic_counts", "end_time", "date", "response_name",
+                          "fetched_at"), order).alias("_w"))
     return win.select("owner_id", "start_time", "_w.*")
 
 

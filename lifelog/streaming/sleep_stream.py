@@ -18,7 +18,8 @@ from lifelog.operators.sleep import flatten
 from lifelog.plans.sleep_load import REJECT_KEY, SLEEP_TABLE
 from lifelog.plans.stores import store_root
 from lifelog.sources import store
-from lifelog.sources.sleep_downloads import in_window, newest_logs, occurrences, rejects
+from lifelog.sources.sleep_downloads import (in_window, keep_newest, newest_logs, occurrences,
+                                             rejects)
 
 VERSIONS = "sleep_versions"
 
@@ -33,11 +34,7 @@ def merge_batch(spark: SparkSession, responses: DataFrame, target: str, as_of, d
     if store.exists(spark, path):
         stored = store.read(spark, path).join(owners, "owner_id", "left_semi")
         batch_best = batch_best.unionByName(stored)
-    order = F.struct("fetched_at", "response_name")
-    versions = (batch_best.groupBy("owner_id", "start_time")
-                .agg(F.max_by(F.struct("log", "end_time", "date", "response_name", "fetched_at"),
-                              order).alias("_w"))
-                .select("owner_id", "start_time", "_w.*"))
+    versions = keep_newest(batch_best)
     store.replace_owners(spark, path, versions, owners)
     kept = store.read(spark, path).join(owners, "owner_id", "left_semi")
     rows = flatten(kept).where(in_window(F.col("date"), as_of, days))
