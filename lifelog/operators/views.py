@@ -138,13 +138,24 @@ def sleep_tag_value(name: Column) -> Column:
 
 
 def sleep_trend(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS,
-                tag_ids=SLEEP_TAG_IDS) -> DataFrame:
-    """Per owner and recent day, the distinct sleep tags used and their score."""
+                tag_ids=SLEEP_TAG_IDS, group_name: str | None = None) -> DataFrame:
+    """Per owner and recent day, the distinct sleep tags used and their score.
+
+    Sleep tags are those with an id in ``tag_ids``; with ``group_name`` they
+    are instead the tags of the group of that exact name, since tag ids
+    differ between owners.
+    """
     entries = recent_current_entries(spark, root, as_of, days)
-    bridge = (journal.entry_tags(entries, journal.entry_day().alias("day"))
-              .where(F.col("tag").isin(*tag_ids)))
-    tags = journal.tags_table(spark, root).where(F.col("id").isin(*tag_ids)).select(
-        "owner_id", F.col("id").alias("tag"), F.col("name").alias("sleep_status"))
+    bridge = journal.entry_tags(entries, journal.entry_day().alias("day"))
+    tags = journal.tags_table(spark, root)
+    if group_name is None:
+        bridge = bridge.where(F.col("tag").isin(*tag_ids))
+        tags = tags.where(F.col("id").isin(*tag_ids))
+    else:
+        groups = (journal.tag_groups_table(spark, root).where(F.col("name") == group_name)
+                  .select("owner_id", F.col("id").alias("id_tag_group")))
+        tags = tags.join(groups, ["owner_id", "id_tag_group"], "left_semi")
+    tags = tags.select("owner_id", F.col("id").alias("tag"), F.col("name").alias("sleep_status"))
     used = bridge.select("owner_id", "day", "tag").distinct().join(tags, ["owner_id", "tag"])
     return (used.select("owner_id", "day", "sleep_status").distinct()
             .withColumn("value", sleep_tag_value(F.col("sleep_status"))))

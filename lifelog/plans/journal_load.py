@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lifelog import schemas
 from lifelog.operators.journal import pivot_prefs
@@ -91,6 +92,10 @@ def journal_load(spark: SparkSession, root: str, as_of="2024-07-01") -> DataFram
     return store.read(spark, f"{target}/{LEDGER}")
 
 
+def archive_root(spark: SparkSession, root: str) -> str:
+    return store_root(spark, root, "archive")
+
+
 def archive_snapshots(spark: SparkSession, root: str, as_of="2024-07-01",
                       stamp: str | None = None) -> DataFrame:
     """Keep a stamped copy of each decoded new backup's collections.
@@ -101,7 +106,7 @@ def archive_snapshots(spark: SparkSession, root: str, as_of="2024-07-01",
     Returns the rows archived per owner, snapshot and collection.
     """
     stamp = stamp or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M")
-    archive = f"{store_root(spark, root, 'archive')}"
+    archive = archive_root(spark, root)
     decoded = backups.decoded_backups(spark, root, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for key in backups.COLLECTIONS:
@@ -122,6 +127,22 @@ def archive_snapshots(spark: SparkSession, root: str, as_of="2024-07-01",
                       "file_name", "collection", "rows")
 
 
+def read_archive(spark: SparkSession, archive: str, collection: str, stamp: str | None = None) -> DataFrame:
+    """Read one archived collection back, with its declared element schema.
+
+    Columns: the collection's fields, then file_name, owner_id and snapshot.
+    """
+    element = schemas.BACKUP_DOCUMENT[collection].dataType.elementType
+    fields = list(element.fields)
+    if collection == "prefs":
+        fields = [StructField("position", LongType())] + fields
+    schema = StructType(fields + [StructField("file_name", StringType()),
+                                  StructField("owner_id", LongType()),
+                                  StructField("snapshot", StringType())])
+    copy = spark.read.schema(schema).json(f"{archive}/{collection}")
+    return copy.where(F.col("snapshot") == stamp) if stamp else copy
+
+
 def stored_prefs(spark: SparkSession, root: str) -> DataFrame:
     """Each backup's four settings, appended once per snapshot to the prefs store."""
     from lifelog.operators.journal import prefs_table

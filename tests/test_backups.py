@@ -84,3 +84,21 @@ def test_backup_day_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(backups.backup_day(df.n)).collect()]
     assert str(got[0]) == "2024-06-30" and got[1:] == [None] * 5
+
+
+def test_archive_round_trip(spark):
+    """Archived collections read back equal the decoded collections."""
+    from lifelog.plans.journal_load import archive_root, archive_snapshots, read_archive
+    from lifelog.sources.backups import collection, decoded_backups
+    from tests.conftest import data_root
+    from tests.frames import spark_rows
+
+    root = data_root("sf0.001")
+    stamp = "20240701_0000"
+    summary = archive_snapshots(spark, root, stamp=stamp)
+    assert summary.count() > 0
+    decoded = decoded_backups(spark, root)
+    for key in ("dayEntries", "prefs", "goals"):
+        want = collection(decoded, key)
+        got = read_archive(spark, archive_root(spark, root), key, stamp).select(*want.columns)
+        assert spark_rows(got) == spark_rows(want)

@@ -50,3 +50,12 @@ def test_registered_views_answer_sql(spark):
     assert n > 0
     row = spark.sql("SELECT DayName, IsWeekend FROM calendar WHERE Date = DATE'2024-06-30'").first()
     assert tuple(row) == ("Sunday", True)
+
+
+def test_sleep_trend_by_group_name(spark):
+    from lifelog.operators.views import sleep_trend
+    from tests.conftest import data_root
+
+    by_group = sleep_trend(spark, data_root("sf0.001"), group_name="Sleep")
+    assert by_group.count() > 0
+    assert set(by_group.columns) == {"owner_id", "day", "sleep_status", "value"}
