@@ -41,10 +41,10 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def _write_empty_bucket(spark: SparkSession, path: str, rows: DataFrame, bucket: int) -> None:
-    """Give a table with no rows one empty file that still carries the schema."""
+def _add_schema_file(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Add one empty file carrying the schema to a new table, so it reads even with no rows."""
     empty = spark.createDataFrame([], rows.drop(BUCKET).schema)
-    empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+    empty.coalesce(1).write.mode("append").parquet(f"{path}/{BUCKET}=0")
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +67,8 @@ def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: Data
     affected = owners.select(owner_bucket(F.col("owner_id"), buckets).alias(BUCKET)).distinct()
     markers = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                 for f in new.schema.fields if f.name != BUCKET], BUCKET)
-    if exists(spark, path):
+    existed = exists(spark, path)
+    if existed:
         old = spark.read.parquet(path)
         kept = (old.where(F.col("owner_id").isNotNull()).join(affected, BUCKET, "left_semi")
                 .join(owners, "owner_id", "left_anti").select(*new.columns))
@@ -79,28 +80,24 @@ def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: Data
         staging, source = None, new.unionByName(markers).repartition(BUCKET)
     (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
-    if not exists(spark, path):
-        _write_empty_bucket(spark, path, new, 0)
+    if not existed:
+        _add_schema_file(spark, path, new)
     if staging:
         _remove_own(spark, staging)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
-               buckets: int = BUCKETS) -> int:
+               buckets: int = BUCKETS) -> None:
     """Append the rows whose ``key`` is not stored yet; a rerun appends none.
 
-    Returns the number of rows appended.
+    One job: appending never deletes, so the table may be read (for the keys
+    already stored, listed when the job is planned) while new files are added.
+    A job that fails part-way is retried safely, since stored keys are skipped.
     """
     new = rows.withColumn(BUCKET, owner_bucket(F.col("owner_id"), buckets))
-    if exists(spark, path):
+    existed = exists(spark, path)
+    if existed:
         new = new.join(read(spark, path).select(*key), key, "left_anti")
-    staging = fresh_dir(spark, "staging")
-    new.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(new.schema).parquet(staging)
-    count = staged.count()
-    if count:
-        staged.write.mode("append").partitionBy(BUCKET).parquet(path)
-    elif not exists(spark, path):
-        _write_empty_bucket(spark, path, new, 0)
-    _remove_own(spark, staging)
-    return count
+    new.write.mode("append").partitionBy(BUCKET).parquet(path)
+    if not existed:
+        _add_schema_file(spark, path, new)

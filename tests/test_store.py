@@ -33,10 +33,17 @@ def test_replace_owners_empties_a_bucket(spark, scratch):
 def test_append_new_is_idempotent(spark, scratch):
     path = os.path.join(scratch, "t")
     data = rows(spark, [(1, "a"), (2, "b")])
-    assert store.append_new(spark, path, data, ["owner_id", "v"]) == 2
-    assert store.append_new(spark, path, data, ["owner_id", "v"]) == 0
-    assert store.append_new(spark, path, rows(spark, [(1, "a"), (1, "z")]), ["owner_id", "v"]) == 1
-    assert store.read(spark, path).count() == 3
+    store.append_new(spark, path, data, ["owner_id", "v"])
+    store.append_new(spark, path, data, ["owner_id", "v"])
+    assert store.read(spark, path).count() == 2
+    store.append_new(spark, path, rows(spark, [(1, "a"), (1, "z")]), ["owner_id", "v"])
+    assert sorted(tuple(r) for r in store.read(spark, path).collect()) == [(1, "a"), (1, "z"), (2, "b")]
+
+
+def test_append_nothing_to_a_new_table(spark, scratch):
+    path = os.path.join(scratch, "t")
+    store.append_new(spark, path, rows(spark, []), ["owner_id", "v"])
+    assert store.read(spark, path).count() == 0
 
 
 def test_registered_views_answer_sql(spark):
