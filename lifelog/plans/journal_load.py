@@ -55,7 +55,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
         store.append_new(spark, f"{target}/{REJECTS}", backups.rejects(decoded), ["path"])
         good = decoded.where(F.col("reason").isNull())
         best = good.groupBy("owner_id").agg(F.max("file_name").alias("file_name"))
-        ledger = store.read(spark, f"{target}/{LEDGER}").select(
+        ledger = store.read_owners(spark, f"{target}/{LEDGER}", best).select(
             "owner_id", F.col("backup_name").alias("_current"))
         fresh = (best.join(ledger, "owner_id", "left")
                  .where(F.col("_current").isNull() | (F.col("file_name") > F.col("_current")))

@@ -52,32 +52,58 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("owner_id").isNotNull()).drop(BUCKET)
 
 
+def read_owners(spark: SparkSession, path: str, owners: DataFrame,
+                buckets: int = BUCKETS) -> DataFrame:
+    """The stored rows of ``owners`` only.
+
+    Only the owners' buckets are listed and read: their ids (at most
+    ``buckets`` small integers) filter the partition column, so the other
+    buckets' files are pruned before the owner filter.
+    """
+    owners = owners.select("owner_id").distinct()
+    rows = spark.read.parquet(path).where(F.col(BUCKET).isin(_buckets_of(owners, buckets)))
+    return rows.join(owners, "owner_id", "left_semi").drop(BUCKET)
+
+
+def _buckets_of(owners: DataFrame, buckets: int) -> list[int]:
+    """The bucket ids of ``owners``: at most ``buckets`` small integers."""
+    return sorted(r[BUCKET] for r in owners.select(
+        owner_bucket(F.col("owner_id"), buckets).alias(BUCKET)).distinct().collect())
+
+
 def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: DataFrame,
                    buckets: int = BUCKETS) -> None:
     """Make the rows of ``owners`` in the table at ``path`` equal to ``rows``.
 
     ``owners`` holds the refreshed owner ids (column ``owner_id``); an owner
-    listed there with no ``rows`` ends up with none. Other owners are untouched.
+    listed there with no ``rows`` ends up with none. Other owners are untouched,
+    and only the owners' buckets are read (a partition filter) and rewritten.
     Each replaced bucket also gets one marker row with a NULL owner, so that a
     bucket whose owners all lost their rows is still overwritten in the same
     job; :func:`read` skips the markers.
     """
     owners = owners.select("owner_id").distinct()
+    wanted = _buckets_of(owners, buckets)
     new = rows.withColumn(BUCKET, owner_bucket(F.col("owner_id"), buckets))
-    affected = owners.select(owner_bucket(F.col("owner_id"), buckets).alias(BUCKET)).distinct()
-    markers = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in new.schema.fields if f.name != BUCKET], BUCKET)
     existed = exists(spark, path)
+    if not wanted:
+        if not existed:
+            _add_schema_file(spark, path, new)
+        return
+    data_fields = [f for f in new.schema.fields if f.name != BUCKET]
+    markers = spark.createDataFrame([(b,) for b in wanted], f"{BUCKET} int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in data_fields], BUCKET)
+    staging = None
     if existed:
-        old = spark.read.parquet(path)
-        kept = (old.where(F.col("owner_id").isNotNull()).join(affected, BUCKET, "left_semi")
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(wanted))
+        kept = (old.where(F.col("owner_id").isNotNull())
                 .join(owners, "owner_id", "left_anti").select(*new.columns))
         merged = kept.unionByName(new).unionByName(markers)
         staging = fresh_dir(spark, "staging")
         merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         source = spark.read.schema(new.schema).parquet(staging)
     else:
-        staging, source = None, new.unionByName(markers).repartition(BUCKET)
+        source = new.unionByName(markers).repartition(BUCKET)
     (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     if not existed:

@@ -32,11 +32,11 @@ def merge_batch(spark: SparkSession, responses: DataFrame, target: str, as_of, d
     batch_best = newest_logs(occ)
     path = f"{target}/{VERSIONS}"
     if store.exists(spark, path):
-        stored = store.read(spark, path).join(owners, "owner_id", "left_semi")
+        stored = store.read_owners(spark, path, owners)
         batch_best = batch_best.unionByName(stored)
     versions = keep_newest(batch_best)
     store.replace_owners(spark, path, versions, owners)
-    kept = store.read(spark, path).join(owners, "owner_id", "left_semi")
+    kept = store.read_owners(spark, path, owners)
     rows = flatten(kept).where(in_window(F.col("date"), as_of, days))
     store.replace_owners(spark, f"{target}/{SLEEP_TABLE}", rows, owners)
 

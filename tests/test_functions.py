@@ -69,3 +69,24 @@ def test_normalize_text():
     assert normalize_text("READING") == "reading"
     assert normalize_text("Café") == "café"
     assert normalize_text(None) is None
+
+
+def test_rounding_on_random_durations(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=300, database=None, deadline=None)
+    @given(st.integers(min_value=0, max_value=50 * 3_600_000))
+    def collect(ms):
+        samples.append(ms)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in samples], "v bigint")
+    got = df.select(one_decimal_hours(F.col("v")), round_half_even_div(F.col("v"), 60_000),
+                    clock_text(F.col("v"))).collect()
+    for ms, (hours, minutes, text) in zip(samples, got):
+        assert hours == round(ms / 3_600_000, 1)
+        assert minutes == round(ms / 60_000)
+        assert text == str(dt.timedelta(milliseconds=ms))
