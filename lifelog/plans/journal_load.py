@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
@@ -39,6 +40,19 @@ def ensure_ledger(spark: SparkSession, target: str, landed_entries: DataFrame) -
         store.replace_owners(spark, path, seed, seed.select("owner_id"))
 
 
+def run_concurrently(spark: SparkSession, writes: list[tuple]) -> None:
+    """Run independent table writes ``(fn, path, *args)`` as concurrent Spark jobs.
+
+    Each write is its own job on the cluster; submitting them from a few
+    threads overlaps their scheduling and small stages. The first failure is
+    raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, len(writes))) as pool:
+        futures = [pool.submit(fn, spark, path, *args) for fn, path, *args in writes]
+    for future in futures:
+        future.result()
+
+
 def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
     """Land every decodable backup in ``files`` that is newer than the owner's snapshot.
 
@@ -64,11 +78,13 @@ def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
             return
         chosen = decoded.join(fresh, ["owner_id", "file_name"], "left_semi")
         owners = fresh.select("owner_id")
-        for key, table in schemas.COLLECTION_TABLES.items():
-            rows = backups.as_landed(backups.collection(chosen, key))
-            store.replace_owners(spark, f"{target}/{table}", rows, owners)
+        writes = [(store.replace_owners, f"{target}/{table}",
+                   backups.as_landed(backups.collection(chosen, key)), owners)
+                  for key, table in schemas.COLLECTION_TABLES.items()]
         prefs = backups.as_landed(backups.collection(chosen, "prefs"))
-        store.append_new(spark, f"{target}/{PREFS}", pivot_prefs(prefs), ["owner_id", "backup_name"])
+        writes.append((store.append_new, f"{target}/{PREFS}", pivot_prefs(prefs),
+                       ["owner_id", "backup_name"]))
+        run_concurrently(spark, writes)
         entries = (backups.collection(chosen, "dayEntries").groupBy("owner_id", "file_name")
                    .agg(F.count_distinct("id").alias("entries")))
         new_rows = fresh.join(entries, ["owner_id", "file_name"], "left").select(
@@ -108,11 +124,13 @@ def archive_snapshots(spark: SparkSession, root: str, as_of="2024-07-01",
     stamp = stamp or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M")
     archive = archive_root(spark, root)
     decoded = backups.decoded_backups(spark, root, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    def write(spark_, path, key):
+        rows = backups.collection(decoded, key).withColumn("snapshot", F.lit(stamp))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("owner_id", "snapshot").json(path))
+
     try:
-        for key in backups.COLLECTIONS:
-            rows = backups.collection(decoded, key).withColumn("snapshot", F.lit(stamp))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("owner_id", "snapshot").json(f"{archive}/{key}"))
+        run_concurrently(spark, [(write, f"{archive}/{key}", key) for key in backups.COLLECTIONS])
     finally:
         decoded.unpersist()
     parts = []
