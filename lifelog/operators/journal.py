@@ -7,8 +7,6 @@ columns. The ``*_table`` functions read ``<root>/<table>.parquet`` and do both.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +149,3 @@ def prefs_table(spark: SparkSession, root: str) -> DataFrame:
     raw = read_landed(spark, root, "journal_prefs")
     return pivot_prefs(raw.dropDuplicates(["owner_id", "backup_name", "position"]))
 
-
-def as_of_date(as_of: str | date) -> date:
-    return as_of if isinstance(as_of, date) else date.fromisoformat(as_of)

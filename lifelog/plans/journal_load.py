@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lifelog import schemas
-from lifelog.operators.journal import pivot_prefs
+from lifelog.operators.journal import pivot_prefs, prefs_table
 from lifelog.plans.stores import store_root
 from lifelog.sources import backups, store
 from lifelog.sources.tables import current_snapshot, read_landed
@@ -163,7 +163,6 @@ def read_archive(spark: SparkSession, archive: str, collection: str, stamp: str
 
 def stored_prefs(spark: SparkSession, root: str) -> DataFrame:
     """Each backup's four settings, appended once per snapshot to the prefs store."""
-    from lifelog.operators.journal import prefs_table
     target = store_root(spark, root, "prefs")
     store.append_new(spark, f"{target}/{PREFS}", prefs_table(spark, root), ["owner_id", "backup_name"])
     return store.read(spark, f"{target}/{PREFS}").select(

@@ -66,3 +66,22 @@ def test_sleep_trend_by_group_name(spark):
     by_group = sleep_trend(spark, data_root("sf0.001"), group_name="Sleep")
     assert by_group.count() > 0
     assert set(by_group.columns) == {"owner_id", "day", "sleep_status", "value"}
+
+
+def test_replace_owners_against_a_model(spark, scratch):
+    """Random refreshes agree with a dictionary of owner -> rows."""
+    import random
+
+    rng = random.Random(7)
+    path = os.path.join(scratch, "model")
+    model: dict[int, list[str]] = {}
+    for step in range(5):
+        owners = rng.sample(range(1, 13), rng.randint(1, 6))
+        fresh = {o: [f"{o}-{step}-{i}" for i in range(rng.randint(0, 3))] for o in owners}
+        data = [(o, v) for o, vs in fresh.items() for v in vs]
+        store.replace_owners(spark, path, rows(spark, data),
+                             spark.createDataFrame([(o,) for o in owners], "owner_id bigint"),
+                             buckets=4)
+        model.update(fresh)
+        want = sorted((o, v) for o, vs in model.items() for v in vs)
+        assert sorted(tuple(r) for r in store.read(spark, path).collect()) == want
