@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lifelog.functions import day_name, iso_week, iso_year, month_label, month_start, sunday_weekday
 from lifelog.operators import journal
 from lifelog.operators.calendar import mood_groups
+from lifelog.sources.tables import current_snapshot
 from lifelog.operators.views import (AS_OF, DAYS, _date, _entry_details, daily_avgs, entry_details,
                                      recent_current_entries, recent_entries)
 
@@ -74,10 +75,9 @@ def mood_streaks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         F.max(F.when(F.col("run_end") == F.col("last_entry_day"), F.col("run_length")))
         .alias("current_chain"),
         F.max("run_length").alias("longest_chain")))
-    prefs = journal.prefs_table(spark, root)
-    newest = (journal.read_landed(spark, root, "journal_prefs").groupBy("owner_id")
-              .agg(F.max("backup_name").alias("backup_name")))
-    reported = prefs.join(newest, ["owner_id", "backup_name"]).select(
+    raw_prefs = journal.read_landed(spark, root, "journal_prefs")
+    newest = current_snapshot(raw_prefs, ("position",))
+    reported = journal.pivot_prefs(newest).select(
         "owner_id", F.col("last_days_in_rows_number").alias("reported_current"),
         F.col("days_in_row_longest_chain").alias("reported_longest"))
     return summary.join(reported, "owner_id", "left").select(
