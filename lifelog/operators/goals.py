@@ -7,38 +7,59 @@ from pyspark.sql import functions as F
 
 from lifelog.operators import journal
 from lifelog.operators.mood import _islands
-from lifelog.operators.views import AS_OF, _date, goal_calendar, unique_goals
+from lifelog.operators.calendar import CALENDAR_START
+from lifelog.operators.views import AS_OF, _date, unique_goals
 
 
-def _goal_days(spark, root, as_of) -> DataFrame:
-    """One row per goal and calendar day, flagged when any check-in fell on it."""
-    cal = goal_calendar(spark, root, as_of)
-    return (cal.groupBy("owner_id", "goal_id", "calendar_day")
-            .agg(F.max("goal_completed").alias("done"), F.first("goal_name").alias("goal_name")))
+def _spans(spark, root, as_of) -> DataFrame:
+    """Each goal's clipped life (as goal_calendar lists it) as a range: _lo, _hi, days."""
+    as_of = _date(as_of)
+    goals = unique_goals(journal.goals_table(spark, root))
+    lo = F.greatest(F.col("date"), F.lit(CALENDAR_START))
+    hi = F.least(F.coalesce(F.col("date_end"), F.lit(as_of)), F.lit(as_of))
+    return (goals.where(F.col("date").isNotNull())
+            .select("owner_id", "goal_id", F.col("name").alias("goal_name"),
+                    lo.alias("_lo"), hi.alias("_hi"))
+            .where(F.col("_lo") <= F.col("_hi"))
+            .withColumn("days", (F.datediff("_hi", "_lo") + 1).cast("long")))
+
+
+def _done_days(spark, root, spans: DataFrame) -> DataFrame:
+    """Distinct check-in days of each goal that fall inside its span."""
+    checkins = (journal.goal_entries_table(spark, root).where(F.col("date").isNotNull())
+                .select("owner_id", F.col("goalId").alias("goal_id"),
+                        F.col("date").alias("calendar_day")).distinct())
+    return (spans.select("owner_id", "goal_id", "_lo", "_hi").join(checkins, ["owner_id", "goal_id"])
+            .where(F.col("calendar_day").between(F.col("_lo"), F.col("_hi")))
+            .select("owner_id", "goal_id", "calendar_day"))
 
 
 def goal_streaks(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Longest run of completed days per goal, and the run ending on its last day."""
-    days = _goal_days(spark, root, as_of)
+    """Longest run of completed days per goal, and the run ending on its last day.
+
+    Worked out from the distinct check-in days inside each goal's span, so the
+    goal's every day is never generated: ``days`` is date arithmetic.
+    """
     keys = ["owner_id", "goal_id"]
-    span = days.groupBy(*keys).agg(F.count("*").alias("days"),
-                                   F.max("calendar_day").alias("_last"))
-    runs = _islands(days.where(F.col("done") == 1).select(*keys, "calendar_day"), keys,
-                    "calendar_day")
-    best = (runs.join(span, keys).groupBy(*keys).agg(
+    spans = _spans(spark, root, as_of)
+    runs = _islands(_done_days(spark, root, spans), keys, "calendar_day")
+    best = (runs.join(spans.select(*keys, "_hi"), keys).groupBy(*keys).agg(
         F.max("run_length").alias("_longest"),
-        F.max(F.when(F.col("run_end") == F.col("_last"), F.col("run_length"))).alias("_current")))
-    return span.join(best, keys, "left").select(
+        F.max(F.when(F.col("run_end") == F.col("_hi"), F.col("run_length"))).alias("_current")))
+    return spans.join(best, keys, "left").select(
         *keys, "days", F.coalesce("_longest", F.lit(0)).cast("long").alias("longest_streak"),
         F.coalesce("_current", F.lit(0)).cast("long").alias("current_streak"))
 
 
 def goal_completion_rate(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    days = _goal_days(spark, root, as_of)
-    agg = days.groupBy("owner_id", "goal_id").agg(
-        F.first("goal_name").alias("goal_name"), F.count("*").alias("days"),
-        F.sum("done").cast("long").alias("done_days"))
-    return agg.withColumn("rate", F.col("done_days") / F.col("days"))
+    """Share of each goal's days with at least one check-in."""
+    spans = _spans(spark, root, as_of)
+    done = (_done_days(spark, root, spans).groupBy("owner_id", "goal_id")
+            .agg(F.count("*").alias("done_days")))
+    return (spans.join(done, ["owner_id", "goal_id"], "left")
+            .select("owner_id", "goal_id", "goal_name", "days",
+                    F.coalesce("done_days", F.lit(0)).cast("long").alias("done_days"))
+            .withColumn("rate", F.col("done_days") / F.col("days")))
 
 
 def goal_checkin_orphans(spark: SparkSession, root: str) -> DataFrame:
