@@ -1,10 +1,10 @@
 """Streaming sleep ingest: keep the stored sleep table current as downloads arrive.
 
-Every kept version of every log is stored (``sleep_versions``), so a batch
-only needs its own owners' versions to decide which is newest: the latest
-``fetched_at`` wins, ties to the greater response name, whatever order the
-downloads arrive in. The flattened window of those owners then replaces
-their rows of ``sleep_logs``.
+Every batch's newest version of each log is appended to ``sleep_versions``,
+so a batch only needs its own owners' versions to decide which is newest:
+the latest ``fetched_at`` wins, ties to the greater response name, whatever
+order the downloads arrive in. The flattened window of those owners then
+replaces their rows of ``sleep_logs``.
 """
 
 from __future__ import annotations
@@ -24,19 +24,22 @@ from lifelog.sources.sleep_downloads import (in_window, keep_newest, newest_logs
 VERSIONS = "sleep_versions"
 
 
+VERSION_KEY = ["owner_id", "start_time", "fetched_at", "response_name"]
+
+
 def merge_batch(spark: SparkSession, responses: DataFrame, target: str, as_of, days) -> None:
-    """Fold one batch of downloads into the stored versions and sleep table."""
+    """Fold one batch of downloads into the stored versions and sleep table.
+
+    Versions are only appended (a replayed batch appends none), so history is
+    never rewritten; the newest version per log is chosen when the batch's
+    owners are read back, from their buckets only.
+    """
     occ = occurrences(responses)
     store.append_new(spark, f"{target}/sleep_rejects", rejects(occ), REJECT_KEY)
     owners = responses.select("owner_id").distinct()
-    batch_best = newest_logs(occ)
     path = f"{target}/{VERSIONS}"
-    if store.exists(spark, path):
-        stored = store.read_owners(spark, path, owners)
-        batch_best = batch_best.unionByName(stored)
-    versions = keep_newest(batch_best)
-    store.replace_owners(spark, path, versions, owners)
-    kept = store.read_owners(spark, path, owners)
+    store.append_new(spark, path, newest_logs(occ), VERSION_KEY)
+    kept = keep_newest(store.read_owners(spark, path, owners))
     rows = flatten(kept).where(in_window(F.col("date"), as_of, days))
     store.replace_owners(spark, f"{target}/{SLEEP_TABLE}", rows, owners)
 
