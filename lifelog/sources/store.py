@@ -5,8 +5,8 @@ some owners rewrites only their buckets: the rows of other owners in those
 buckets are carried over, the merged buckets are staged in a fresh folder
 (Spark cannot overwrite a path it is reading) and then swapped in with a
 dynamic partition overwrite, so a replaced owner never keeps stale rows.
-Every write is a whole-bucket overwrite, so a retried or replayed run gives
-the same table.
+Appending adds only rows whose key is not stored yet. Either way a retried
+or replayed run gives the same table.
 """
 
 from __future__ import annotations
