@@ -85,3 +85,13 @@ def test_replace_owners_against_a_model(spark, scratch):
         model.update(fresh)
         want = sorted((o, v) for o, vs in model.items() for v in vs)
         assert sorted(tuple(r) for r in store.read(spark, path).collect()) == want
+
+
+def test_daily_run_twice(spark):
+    from lifelog.plans.daily_run import run_all
+    from tests.conftest import data_root
+
+    first = run_all(spark, data_root("odd"))
+    assert first["ledger"] > 0 and first["sleep_logs"] > 0
+    assert run_all(spark, data_root("odd")) == first
+    assert spark.sql("SELECT count(*) FROM daily_avgs").first()[0] > 0
