@@ -53,8 +53,13 @@ def grams(host: Column, path: Column) -> Column:
     """Number of each character with the two before it, as an array."""
     text = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0"), f"[^{ALPHABET[2:].replace('-', '')}-]", "~")
     signs = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    before = lambda i, n: F.when(i >= n, F.get(signs, i - n)).otherwise(0)
-    return F.transform(signs, lambda c, i: before(i, 2) * SIZE**2 + before(i, 1) * SIZE + c)
+
+    def numbered(signs: Column) -> Column:
+        before = lambda i, n: F.when(i >= n, F.get(signs, i - n)).otherwise(0)
+        return F.transform(signs, lambda c, i: before(i, 2) * SIZE**2 + before(i, 1) * SIZE + c)
+
+    # Inside a transform of one element the signs are computed once, not for every character.
+    return F.transform(F.array(signs), numbered)[0]
 
 
 def log_ratios(spark: SparkSession, judged: DataFrame) -> DataFrame:
