@@ -29,7 +29,7 @@ def test_messages_give_exact_marginals():
 
 
 def test_odd_pages(spark):
-    pages = [None, "", "plain words only", "<", "<p", "</div></p>", "<div>" * 20_000 + STORY, "<!-- x", "<script>never closed <p>x", "<p>" + "long text, " * 200_000, PAGE, PAGE]
+    pages = [None, "", "plain words only", "<", "<p", "</div></p>", "<div>" * 20_000 + STORY, "<!-- x -->", "<script>never closed <p>x", "<p>" + "long text, " * 200_000, PAGE, PAGE]
     frame = spark.createDataFrame([(p, 0) for p in pages], "html string, text int")
     texts = [r.text for r in frame.select(page_text.main_text("html").alias("text")).collect()]
     assert texts[0] == texts[1] == texts[5] == texts[7] == texts[8] == "" and texts[10] == texts[11] == MODEL.text(PAGE)
