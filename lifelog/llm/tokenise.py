@@ -16,14 +16,16 @@ from tokenizers import Tokenizer
 
 #: Unicode white space, as the tokenizers' own split patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Chunks of a vocabulary that drops white space, and of one that keeps it
-#: (a single space belongs to the word behind it).
+#: A plain word up to an ASCII mark or white space; no token reaches across its end.
+WORD = f"[a-zA-Z\u00c0-\u024f]++(?=[!-@\\[-`{{-~{SPACE}]|$)"
+#: Chunks of a vocabulary that drops white space and case, and of one that keeps
+#: both (a single space belongs to the word behind it).
 CHUNKS = {
-    "dropped": f"[^{SPACE}]+",
-    "kept": f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+",
+    "dropped": f"{WORD}|[^{SPACE}]+",
+    "kept": f" ?{WORD}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+",
 }
-#: Chunks a worker remembers before it starts afresh (about 100 MB).
-MEMORY = 500_000
+#: Chunks a worker remembers before it starts afresh (about 250 MB).
+MEMORY = 1_200_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -38,10 +40,12 @@ class ChunkEncoder:
     def __init__(self, definition: str, spaces: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.chunks = re.compile(CHUNKS[spaces]).findall
+        self.chunks, self.caseless = re.compile(CHUNKS[spaces]).findall, spaces == "dropped"
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if self.caseless:  # A-Z only, so that the tokenizer's own rules hold for the rest
+            text = text.encode("utf-8").lower().decode("utf-8")
         chunks = self.chunks(text)
         new = [c for c in set(chunks) if c not in self.known]
         if new:
