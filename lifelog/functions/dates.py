@@ -20,8 +20,8 @@ DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August",
                "September", "October", "November", "December"]
 
-_LOCAL_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-_LOCAL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_LOCAL_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+_LOCAL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def epoch_ms_to_ts(ms: Column | str, sentinels: tuple[int, ...] = (0,)) -> Column:

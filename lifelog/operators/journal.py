@@ -98,7 +98,7 @@ def pivot_prefs(prefs: DataFrame) -> DataFrame:
         *[F.min_by("value", F.when(F.col("key") == k, F.col("position"))).alias(k)
           for k in REQUIRED_PREFS],
         F.count_distinct("key").alias("_keys"))
-    integer = r"^-?[0-9]+$"
+    integer = r"^-?[0-9]+\z"
 
     def as_long(c):
         return F.when(F.col(c).rlike(integer), F.col(c).try_cast("long"))

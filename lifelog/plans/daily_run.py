@@ -7,16 +7,18 @@ from pyspark.sql import SparkSession
 from lifelog.plans.journal_load import journal_load, stored_prefs
 from lifelog.plans.publish import register_views
 from lifelog.plans.sleep_load import sleep_load
+from lifelog.plans.stores import store_root
 
 
 def run_all(spark: SparkSession, root: str, as_of="2024-07-01", days: int = 90) -> dict[str, int]:
     """Land new journal backups, append new preference rows, reload sleep, publish views.
 
-    Each step is safe to rerun. Returns the row counts of the ledger, the
+    The views read the landed tables together with the snapshots just stored, so
+    an owner's new backup shows at once. Each step is safe to rerun. Returns the row counts of the ledger, the
     preference store and the sleep table.
     """
     ledger = journal_load(spark, root, as_of)
     prefs = stored_prefs(spark, root)
     sleep = sleep_load(spark, root, as_of, days)
-    register_views(spark, root, as_of, days)
+    register_views(spark, (root, store_root(spark, root, "journal")), as_of, days)
     return {"ledger": ledger.count(), "prefs": prefs.count(), "sleep_logs": sleep.count()}

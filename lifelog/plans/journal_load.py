@@ -14,7 +14,7 @@ from lifelog import schemas
 from lifelog.operators.journal import pivot_prefs, prefs_table
 from lifelog.plans.stores import store_root
 from lifelog.sources import backups, store
-from lifelog.sources.tables import current_snapshot, read_landed
+from lifelog.sources.tables import current_snapshot, read_landed, table_path
 
 LEDGER = "ledger"
 REJECTS = "backup_rejects"
@@ -64,6 +64,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
     nothing.
     """
     named = backups.listing(files).where(F.col("file_day").isNotNull())
+    if store.exists(spark, f"{target}/{REJECTS}"):  # a rejected file is done, even if rewritten
+        named = named.join(store.read(spark, f"{target}/{REJECTS}").select("path"), "path", "left_anti")
     decoded = backups.decode(files, named).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append_new(spark, f"{target}/{REJECTS}", backups.rejects(decoded), ["path"])
@@ -78,7 +80,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
             return
         chosen = decoded.join(fresh, ["owner_id", "file_name"], "left_semi")
         owners = fresh.select("owner_id")
-        writes = [(store.replace_owners, f"{target}/{table}",
+        writes = [(store.replace_owners, table_path(target, table),
                    backups.as_landed(backups.collection(chosen, key)), owners)
                   for key, table in schemas.COLLECTION_TABLES.items()]
         prefs = backups.as_landed(backups.collection(chosen, "prefs"))

@@ -35,8 +35,12 @@ REPORT_VIEWS = {
 }
 
 
-def register_views(spark: SparkSession, root: str, as_of=views.AS_OF, days=views.DAYS) -> list[str]:
-    """Create or replace every view over the landed tables at ``root``; returns their names."""
+def register_views(spark: SparkSession, root: str | tuple[str, ...], as_of=views.AS_OF, days=views.DAYS) -> list[str]:
+    """Create or replace every view over the landed tables at ``root``; returns their names.
+
+    ``root`` may also list stores behind the landed folder; each owner's newest
+    snapshot among them counts.
+    """
     names = []
     for name, fn in TABLE_VIEWS.items():
         fn(spark, root).createOrReplaceTempView(name)

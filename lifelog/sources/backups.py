@@ -25,7 +25,7 @@ REQUIRED_PREF_KEYS = ("AUTO_BACKUP_IS_ON", "LAST_DAYS_IN_ROWS_NUMBER", "DAYS_IN_
 # Reasons a file is rejected, in the order they are checked.
 REJECT_REASONS = ("not_zip", "no_backup_member", "bad_payload", "missing_collection", "missing_pref")
 
-_NAME = r"^backup_([0-9]{4})_([0-9]{2})_([0-9]{2})\.journal$"
+_NAME = r"^backup_([0-9]{4})_([0-9]{2})_([0-9]{2})\.journal\z"
 
 DECODED = StructType([
     StructField("path", StringType()), StructField("owner_id", LongType()),
@@ -81,31 +81,33 @@ def _make_decoder():
         import binascii
         import io
         import json
+        import lzma
         import re
         import zipfile
+        import zlib
 
         try:
             archive = zipfile.ZipFile(io.BytesIO(content or b""))
             names = archive.namelist()
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+        except (zipfile.BadZipFile, ValueError, OSError, EOFError, NotImplementedError):
             return reasons[0], None
         if member not in names:
             return reasons[1], None
         try:
             raw = archive.read(member)
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError, RuntimeError):
+        except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, ValueError, OSError, EOFError, RuntimeError):
             return reasons[0], None
         cleaned = re.sub(rb"[^A-Za-z0-9+/=]", b"", raw)
         try:
             text = base64.b64decode(cleaned, validate=True).decode("utf-8")
             doc = json.loads(text)
-        except (binascii.Error, ValueError):
+        except (binascii.Error, ValueError, RecursionError):
             return reasons[2], None
         if not isinstance(doc, dict):
             return reasons[2], None
         if any(not isinstance(doc.get(c), list) for c in collections):
             return reasons[3], None
-        keys = {p.get("key") for p in doc["prefs"] if isinstance(p, dict)}
+        keys = [p.get("key") for p in doc["prefs"] if isinstance(p, dict)]
         if any(k not in keys for k in pref_keys):
             return reasons[4], None
         return None, text

@@ -100,10 +100,10 @@ def replace_owners(spark: SparkSession, path: str, rows: DataFrame, owners: Data
                 .join(owners, "owner_id", "left_anti").select(*new.columns))
         merged = kept.unionByName(new).unionByName(markers)
         staging = fresh_dir(spark, "staging")
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         source = spark.read.schema(new.schema).parquet(staging)
     else:
-        source = new.unionByName(markers).repartition(BUCKET)
+        source = new.unionByName(markers).hint("rebalance", BUCKET)
     (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     if not existed:
@@ -123,7 +123,9 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
     new = rows.withColumn(BUCKET, owner_bucket(F.col("owner_id"), buckets))
     existed = exists(spark, path)
     if existed:
-        new = new.join(read(spark, path).select(*key), key, "left_anti")
+        stored = read(spark, path).select(*(F.col(k).alias(f"_stored_{k}") for k in key))
+        same = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key]
+        new = new.join(stored, same, "left_anti")
     new.write.mode("append").partitionBy(BUCKET).parquet(path)
     if not existed:
         _add_schema_file(spark, path, new)

@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog import schemas
+from lifelog.sources import store
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table of ``root`` (``<root>/<name>.parquet``) with its declared schema."""
+def stream_path(root: str, name: str) -> str:
+    """Where a stream finds a table that is one file or a folder of part files.
+
+    It is a pattern that fits this table alone; a plain path must be a folder.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def read_landed(spark: SparkSession, root: str | tuple[str, ...], name: str) -> DataFrame:
+    """One raw table of ``root`` (``<root>/<name>.parquet``) with its declared schema.
+
+    ``root`` may be several folders: the landed tables first, then stores that
+    hold newer snapshots of some of them. A declared column that the table
+    lacks is an error, not a column of nulls.
+    """
     if name not in schemas.LANDED:
         raise ValueError(f"unknown table {name!r}; known: {sorted(schemas.LANDED)}")
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
+    first, *stores = (root,) if isinstance(root, str) else root
+    paths = [table_path(first, name), *(p for r in stores if store.exists(spark, p := table_path(r, name)))]
+    declared = schemas.LANDED[name]
+    if missing := set(declared.names) - set(spark.read.parquet(paths[0]).columns):
+        raise ValueError(f"{paths[0]} lacks the columns {sorted(missing)}")
+    tables = [spark.read.schema(declared).parquet(p).select(declared.names) for p in paths]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def latest_names(raw: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from lifelog import schemas
 from lifelog.plans.journal_load import LEDGER, ensure_ledger, ingest_files
 from lifelog.plans.stores import store_root
 from lifelog.sources import store
-from lifelog.sources.tables import read_landed
+from lifelog.sources.tables import read_landed, stream_path
 
 
 def start_ingest(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                  landed_entries: DataFrame, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream over the listing files in ``source_dir``.
+    """Start the ingest stream over the listing files in ``source_dir`` (or that one file).
 
     ``landed_entries`` (the landed journal_entries) seeds the ledger with the
     snapshots already landed. With ``available_now`` the stream stops once
@@ -50,8 +50,8 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     came from a 'file' or was 'landed' before, and its distinct entries.
     """
     target = store_root(spark, root, "journal-stream")
-    query = start_ingest(spark, root, target, f"{target}/_checkpoint",
-                         read_landed(spark, root, "journal_entries"), glob="backup_files.parquet")
+    query = start_ingest(spark, stream_path(root, "backup_files"), target, f"{target}/_checkpoint",
+                         read_landed(spark, root, "journal_entries"))
     query.awaitTermination()
     return store.read(spark, f"{target}/{LEDGER}").select("owner_id", "backup_name", "source",
                                                           "entries")

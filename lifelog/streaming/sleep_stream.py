@@ -3,8 +3,8 @@
 Every batch's newest version of each log is appended to ``sleep_versions``,
 so a batch only needs its own owners' versions to decide which is newest:
 the latest ``fetched_at`` wins, ties to the greater response name, whatever
-order the downloads arrive in. The flattened window of those owners then
-replaces their rows of ``sleep_logs``.
+order the downloads arrive in. All flattened logs of those owners then replace
+their rows of ``sleep_logs``; readers choose the window of dates.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from lifelog.operators.sleep import flatten
 from lifelog.plans.sleep_load import REJECT_KEY, SLEEP_TABLE
 from lifelog.plans.stores import store_root
 from lifelog.sources import store
+from lifelog.sources.tables import stream_path
 from lifelog.sources.sleep_downloads import (in_window, keep_newest, newest_logs, occurrences,
                                              rejects)
 
@@ -27,7 +28,7 @@ VERSIONS = "sleep_versions"
 VERSION_KEY = ["owner_id", "start_time", "fetched_at", "response_name"]
 
 
-def merge_batch(spark: SparkSession, responses: DataFrame, target: str, as_of, days) -> None:
+def merge_batch(spark: SparkSession, responses: DataFrame, target: str) -> None:
     """Fold one batch of downloads into the stored versions and sleep table.
 
     Versions are only appended (a replayed batch appends none), so history is
@@ -40,12 +41,11 @@ def merge_batch(spark: SparkSession, responses: DataFrame, target: str, as_of, d
     path = f"{target}/{VERSIONS}"
     store.append_new(spark, path, newest_logs(occ), VERSION_KEY)
     kept = keep_newest(store.read_owners(spark, path, owners))
-    rows = flatten(kept).where(in_window(F.col("date"), as_of, days))
-    store.replace_owners(spark, f"{target}/{SLEEP_TABLE}", rows, owners)
+    store.replace_owners(spark, f"{target}/{SLEEP_TABLE}", flatten(kept), owners)
 
 
 def start_sleep_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       as_of="2024-07-01", days: int = 90, glob: str = "*.parquet",
+                       glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(schemas.SLEEP_RESPONSES).option("pathGlobFilter", glob)
@@ -54,7 +54,7 @@ def start_sleep_stream(spark: SparkSession, source_dir: str, target: str, checkp
     responses = reader.parquet(source_dir)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, target, as_of, days)
+        merge_batch(batch.sparkSession, batch, target)
 
     writer = responses.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -64,7 +64,6 @@ def start_sleep_stream(spark: SparkSession, source_dir: str, target: str, checkp
 def sleep_stream(spark: SparkSession, root: str, as_of="2024-07-01", days: int = 90) -> DataFrame:
     """Stream ``<root>/sleep_responses.parquet`` into the sleep store; return the table."""
     target = store_root(spark, root, "sleep-stream")
-    query = start_sleep_stream(spark, root, target, f"{target}/_checkpoint", as_of, days,
-                               glob="sleep_responses.parquet")
+    query = start_sleep_stream(spark, stream_path(root, "sleep_responses"), target, f"{target}/_checkpoint")
     query.awaitTermination()
-    return store.read(spark, f"{target}/{SLEEP_TABLE}")
+    return store.read(spark, f"{target}/{SLEEP_TABLE}").where(in_window(F.col("date"), as_of, days))

@@ -102,3 +102,14 @@ def test_archive_round_trip(spark):
         want = collection(decoded, key)
         got = read_archive(spark, archive_root(spark, root), key, stamp).select(*want.columns)
         assert spark_rows(got) == spark_rows(want)
+
+
+def test_any_damage_to_a_compressed_backup_is_a_reject():
+    """Every single flipped byte of a made-up compressed backup gives a reason or a document."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("backup.journal", encoded(document()))
+    whole = buf.getvalue()
+    reasons = {backups.decode_file(whole[:i] + bytes([whole[i] ^ 0xFF]) + whole[i + 1:])[0] for i in range(len(whole))}
+    assert "not_zip" in reasons
+    assert backups.decode_file(zipped(encoded(document(prefs=[{"key": ["a"]}, *PREFS]))))[0] is None

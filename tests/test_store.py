@@ -95,3 +95,43 @@ def test_daily_run_twice(spark):
     assert first["ledger"] > 0 and first["sleep_logs"] > 0
     assert run_all(spark, data_root("odd")) == first
     assert spark.sql("SELECT count(*) FROM daily_avgs").first()[0] > 0
+
+
+def test_new_backups_reach_the_views(spark):
+    from lifelog.plans.daily_run import run_all
+    from lifelog.sources.backups import decode_backups
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    run_all(spark, root)
+    fresh = decode_backups(spark, root).select("owner_id", "id").distinct()
+    shown = spark.table("clean_entries").select("owner_id", "id")
+    assert fresh.count() > 0 and fresh.join(shown, ["owner_id", "id"], "left_anti").count() == 0
+
+
+def test_append_new_knows_null_keys(spark, scratch):
+    path = os.path.join(scratch, "t")
+    data = rows(spark, [(1, None), (2, "b")])
+    store.append_new(spark, path, data, ["owner_id", "v"])
+    store.append_new(spark, path, data, ["owner_id", "v"])
+    assert store.read(spark, path).count() == 2
+
+
+def test_a_missing_column_is_an_error(spark, scratch):
+    import pytest
+
+    from lifelog.sources.tables import read_landed
+
+    spark.range(3).withColumnRenamed("id", "owner_id").write.parquet(os.path.join(scratch, "journal_tags.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_landed(spark, scratch, "journal_tags")
+
+
+def test_text_with_a_trailing_newline_is_no_date(spark):
+    from pyspark.sql import functions as F
+
+    from lifelog.functions.dates import parse_local_date, parse_local_ts
+
+    frame = spark.createDataFrame([("2024-01-02", "2024-01-02T03:04:05")], "d string, t string")
+    good, bad = ([frame.select(parse_local_date(F.concat("d", F.lit(end))), parse_local_ts(F.concat("t", F.lit(end)))).first() for end in ("", "\n")])
+    assert None not in good and tuple(bad) == (None, None)

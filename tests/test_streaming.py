@@ -35,7 +35,7 @@ def test_sleep_stream_in_batches_equals_batch(spark, scratch):
     start_sleep_stream(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
     split(table, 4, source, [2, 3])
     start_sleep_stream(spark, source, target, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = store.read(spark, os.path.join(target, "sleep_logs"))
+    got = store.read(spark, os.path.join(target, "sleep_logs")).where(in_window(F.col("date"), "2024-07-01", 90))
     want = flatten(newest_logs(occurrences(read_landed(spark, root, "sleep_responses")))).where(
         in_window(F.col("date"), "2024-07-01", 90))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
@@ -76,3 +76,22 @@ def test_journal_ingest_in_batches(spark, scratch):
             ids = {e.get("id") for e in json.loads(text)["dayEntries"]}
             want[row["owner_id"]] = (name, "file", len(ids))
     assert got == want
+
+
+def test_registered_streams_read_every_part_file(spark, scratch):
+    from lifelog.plans.sleep_load import sleep_load
+    from lifelog.streaming.ingest import incremental_ingest
+    from lifelog.streaming.sleep_stream import sleep_stream
+
+    root = data_root("sf0.001")
+    for name in os.listdir(root):
+        if name not in ("backup_files.parquet", "sleep_responses.parquet"):
+            os.symlink(os.path.join(root, name), os.path.join(scratch, name))
+    for name in ("backup_files", "sleep_responses"):
+        split(pq.read_table(table_path(root, name)), 3, table_path(scratch, name), [0, 1, 2])
+    ledger = incremental_ingest(spark, root)
+    assert spark_rows(incremental_ingest(spark, scratch)) == spark_rows(ledger)
+    assert ledger.where("source = 'file'").count() > 0
+    for as_of in ("2024-07-01", "2024-05-01"):
+        want = sleep_load(spark, root, as_of)
+        assert spark_rows(sleep_stream(spark, scratch, as_of).select(*want.columns)) == spark_rows(want)
