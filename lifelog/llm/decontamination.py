@@ -26,7 +26,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 BLOCKS = 16
 RADIUS = BLOCKS - 1
 #: Size of the filter that passes over shingles no item has.
-FILTER_BYTES = 1 << 18
+FILTER_BYTES = 1 << 17
 #: Shingles of benchmark items up to which their table is sent to all executors.
 BROADCAST_SHINGLES = 1_000_000
 

@@ -32,7 +32,7 @@ STEMS = (5, 4, 3)
 #: Documents seen that a prior counts for, and what each word costs a run.
 PRIOR, COST = 10.0, 1.0
 #: Labelled documents used at most, and words and stems kept at most (the commonest).
-SAMPLE, FEATURES = 20_000, 200_000
+SAMPLE, FEATURES = 20_000, 100_000
 #: Runs below this score are no passages.
 LEAST = 1.0
 
@@ -134,8 +134,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
         return ToxicityModel()
     counted = texts.where("not held").mapInPandas(count_features, "feature string, yes long, no long")
     counted = counted.groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).where("yes + no > 1")
-    common = counted.orderBy(F.desc(F.col("yes") + F.col("no")), "feature").limit(FEATURES).collect()
-    model = ToxicityModel(log_odds({r.feature: (r.yes, r.no) for r in common}, sizes[1], sizes[0]))
+    common = counted.orderBy(F.desc(F.col("yes") + F.col("no")), "feature").limit(FEATURES).toArrow().to_pydict()
+    model = ToxicityModel(log_odds(dict(zip(common["feature"], zip(common["yes"], common["no"]))), sizes[1], sizes[0]))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
