@@ -1,9 +1,10 @@
 """Connected components of a graph, as DataFrame joins and minima.
 
-Each round every node joins the first of its neighbours and itself, in an order
-drawn anew for the round, and the graph shrinks to the chosen nodes; a constant
-share of the nodes goes each time, whatever the shape. Nodes with very many
-links are no burden: minima are taken before rows are shuffled.
+Each round every node joins the first of its neighbours and itself, and the graph
+shrinks to the chosen nodes. The first two rounds go by node number, which gathers
+all nodes linked to one smaller node at once. Later rounds draw an order anew, by
+which a constant share of the nodes goes each time, whatever the shape. Nodes with
+very many links are no burden: minima are taken before rows are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b: long); equal roots mean connected."""
     links, levels = materialise(links.select("a", "b").where("a <> b")), []
     while not links.isEmpty():
-        rank = lambda node: F.struct(F.xxhash64(node, F.lit(len(levels))).alias("rank"), F.col(node).alias("node"))
+        order = F.col if len(levels) < 2 else lambda node: F.xxhash64(node, F.lit(len(levels)))
+        rank = lambda node: F.struct(order(node).alias("rank"), F.col(node).alias("node"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(rank("b")).alias("other"))
         chosen = materialise(first.select(F.col("a").alias("node"), F.least(rank("a"), "other")["node"].alias("root")))
