@@ -1,13 +1,14 @@
 """Find benchmark passages in documents by SimHash windows.
 
 Where a document shares a five-word shingle with a benchmark item, a window as
-long as the item is laid so that the shared shingle falls in place. Windows and
-items get SimHash fingerprints. An index on blocks of four bits finds every item
+long as the item is laid so that the shared shingle falls in place, and clipped
+where it reaches past either end of the document. Windows and items get SimHash
+fingerprints. An index on blocks of four bits finds every item
 within ``RADIUS`` bits of a window (of 16 blocks one must agree), and the exact
 weighted similarity of their shingle multisets decides.
 
-A window that shares no shingle can't reach the similarity, so none is lost by
-not looking at it. Words are runs of letters and digits in lower case. Items of
+A window that shares no shingle can't reach the similarity, nor can one clipped
+to less than that share of the item, so none is lost by not looking at them. Words are runs of letters and digits in lower case. Items of
 fewer than five words name no passage and are not searched for; null and empty
 texts hold none. Rows that repeat a document give the same finding once.
 All steps are DataFrame expressions.
@@ -88,7 +89,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in ``docs`` (doc_id, text); ``benchmark``: item_id, text.
 
     One row per document and item, for the most similar window: its first
-    shingle, the fingerprints' distance and the similarity.
+    shingle and length, the fingerprints' distance and the similarity.
     """
     items = benchmark.select("item_id", shingles("text").alias("item")).where("size(item) > 0").distinct()
     items = materialise(items.withColumn("item_print", simhash("item")))
@@ -100,10 +101,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch = lambda h, i: F.when(passes(h), F.struct(h.alias("hash"), i.alias("at")))
     shared = texts.withColumn("shared", F.filter(F.transform("all", stretch), lambda s: s.isNotNull())).where("size(shared) > 0")
     shared = shared.select("doc_id", "text_hash", "all", F.explode("shared").alias("s")).select("doc_id", "text_hash", "s.*", F.greatest(F.lit(0), F.col("s.at") - longest).alias("from"), "all")
-    shared = shared.withColumn("near", F.slice("all", F.col("from") + 1, 2 * longest + 1)).drop("all")
+    shared = shared.withColumn("near", F.slice("all", F.col("from") + 1, 2 * longest + 1)).withColumn("total", F.size("all")).drop("all")
     known = F.broadcast(terms) if terms.count() <= BROADCAST_SHINGLES else terms
-    starts = shared.join(known, "hash").withColumn("start", F.col("at") - F.col("offset")).where("start >= 0")
-    windows = starts.withColumn("window", F.slice("near", F.col("start") - F.col("from") + 1, F.col("length"))).where("size(window) = length")
+    # A clipped window is most similar where it starts or ends with a shared shingle, too.
+    clipped = F.when(F.col("at") + F.col("length") > F.col("total"), F.col("at")), F.when(F.col("at") + 1 < F.col("length"), F.col("at") + 1 - F.col("length"))
+    starts = shared.join(known, "hash").withColumn("start", F.explode(F.array_compact(F.array(F.col("at") - F.col("offset"), *clipped))))
+    inside, cut = F.greatest(F.lit(0), "start"), F.least(F.lit(0), "start")  # ``cut``: minus the shingles before the document
+    windows = starts.withColumn("window", F.slice("near", inside - F.col("from") + 1, F.col("length") + cut)).where(F.size("window") / F.col("length") >= SIMILARITY)
     windows = windows.groupBy("doc_id", "text_hash", "start", "length").agg(F.first("window").alias("window"))
 
     marked = windows.withColumn("print", simhash("window")).withColumn("block", F.explode(blocks("print")))
@@ -111,7 +115,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     close = marked.join(index, ["length", "block"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
     found = close.withColumn("similarity", weighted_similarity("window", "item")).where(F.col("similarity") >= SIMILARITY)
-    best = F.max_by(F.struct("start", "length", "distance", "similarity"), F.struct("similarity", -F.col("start")))
+    best = F.max_by(F.struct(inside.alias("start"), F.size("window").alias("length"), "distance", "similarity"), F.struct("similarity", -F.col("start")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 

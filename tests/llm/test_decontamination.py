@@ -22,6 +22,9 @@ def test_passages_match_a_search_of_all_windows(spark):
         for _ in range(rng.choice([0, 0, 0, 1, 2, 6])):
             passage[rng.randrange(len(passage))] = "changed"
         docs[i] = words(rng.randint(0, 200)) + passage * (i % 3 > 0) + words(rng.randint(0, 50))
+    for i, item in items.items():  # documents that start, end or wholly lie inside an item
+        if i % 6 == 0 and len(item) > 14:
+            docs |= {1000 + i: item[1:] + words(30), 2000 + i: words(30) + item[:-1], 3000 + i: item[:7] + item[8:], 4000 + i: item[1:-1], 5000 + i: item[len(item) // 2:] + words(9)}
     frame = spark.createDataFrame([(i, ", ".join(w).upper() + ".\n", "clash") for i, w in docs.items()] + [(500, None, ""), (501, "", ""), (None, " ".join(items[1]), ""), (None, " ".join(items[1]), "")],
                                   "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(92, None)], "item_id long, text string")
@@ -31,7 +34,7 @@ def test_passages_match_a_search_of_all_windows(spark):
     for d, text in docs.items():
         text = re.findall(r"\w+", " ".join(text))
         for i, item in items.items():
-            best = max((similarity(text[s:s + len(item)], item) for s in range(len(text) - len(item) + 1)), default=0) if len(item) > 4 else 0
+            best = max((similarity(text[max(0, s):s + len(item)], item) for s in range(-len(item), len(text))), default=0) if len(item) > 4 else 0
             if best >= 0.8:
                 expected[d, i] = best
     assert found == expected and len(found) > 50
