@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from lifelog.llm.common import materialise, read_table
 
@@ -31,8 +32,8 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 STEMS = (5, 4, 3)
 #: Documents seen that a prior counts for, and what each word costs a run.
 PRIOR, COST = 10.0, 1.0
-#: Labelled documents used at most, and words and stems kept at most (the commonest).
-SAMPLE, FEATURES = 20_000, 100_000
+#: Labelled documents used at most, and looked-up words that a process remembers.
+SAMPLE, REMEMBERED = 20_000, 400_000
 #: Runs below this score are no passages.
 LEAST = 1.0
 
@@ -61,12 +62,29 @@ def runs(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
+def feature_key(feature: str) -> int:
+    return int.from_bytes(xxh64_digest(feature.encode()), "big", signed=True)
+
+
 class WordScores(dict):
-    """Log-odds of words; those not seen in training follow their longest known stem."""
+    """Log-odds of words; those not seen in training follow their longest known stem.
+
+    All that was learned is in two arrays, the sorted keys of words and stems and
+    their scores; the dictionary only remembers words that were looked up.
+    """
+
+    def __init__(self, learned: np.ndarray = np.zeros(0, np.int64), scores: np.ndarray = np.zeros(0)):
+        super().__init__()
+        self.learned, self.scores = learned, scores
 
     def __missing__(self, word: str) -> float:
-        score = next((self[f] for f in features(word)[1:] if f in self), -COST)
-        if len(self) < 4 * FEATURES:
+        score = -COST
+        for key in map(feature_key, features(word)):
+            at = int(self.learned.searchsorted(key))
+            if at < len(self.learned) and self.learned[at] == key:
+                score = float(self.scores[at])
+                break
+        if len(self) < REMEMBERED:
             self[word] = score
         return score
 
@@ -95,19 +113,21 @@ class ToxicityModel:
         return 1 / (1 + math.exp(min(distance, 700.0)))
 
 
-def log_odds(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> WordScores:
-    """Smoothed log-odds of each feature from the toxic and clean documents that have it."""
-    base, rates = (toxic + 1) / (toxic + clean + 2), {}
-    for name in counts:
-        stem = name.rstrip("*")
-        chain = {name, *(f for f in features(stem)[1:] if f in counts)}
-        chain = sorted(chain, key=lambda f: (not f.endswith("*"), len(f)))  # shortest stem first
-        rate = base
-        for wide, narrow in zip(chain, [*chain[1:], None]):  # what a stem has seen besides the next one
-            yes, no = (a - b for a, b in zip(counts[wide], counts.get(narrow, (0, 0))))
-            rate = (yes + PRIOR * rate) / (yes + no + PRIOR)
-        rates[name] = rate
-    return WordScores({f: math.log(r / (1 - r)) - math.log(base / (1 - base)) - COST for f, r in rates.items()})
+def log_odds(key: np.ndarray, stem: np.ndarray, yes: np.ndarray, no: np.ndarray, toxic: int, clean: int) -> WordScores:
+    """Smoothed log-odds of each feature from the toxic and clean documents that have it.
+
+    ``stem`` is the key of the next shorter stem, or the feature's own if it has none.
+    A stem is in every document that its words are in, so it is always among the keys.
+    """
+    order = np.argsort(key)
+    key, stem, yes, no = (a[order] for a in (key, stem, yes, no))
+    base, at = (toxic + 1) / (toxic + clean + 2), np.searchsorted(key, stem)
+    prior = np.full(len(key), base)
+    for _ in STEMS:  # each time the priors of the next longer features come right
+        besides = yes[at] - yes, no[at] - no  # what the stem has seen besides this feature
+        prior = np.where(stem == key, base, (besides[0] + PRIOR * prior[at]) / (sum(besides) + PRIOR))
+    rate = (yes + PRIOR * prior) / (yes + no + PRIOR)
+    return WordScores(key, np.log(rate / (1 - rate)) - math.log(base / (1 - base)) - COST)
 
 
 def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +136,8 @@ def count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, toxic in zip(batch["text"], batch["toxic"]):
             seen[toxic].update({f for w in set(WORDS(text.lower())) for f in features(w)})
         names = list(seen[0] | seen[1])
-        yield pd.DataFrame({"feature": names, "yes": [seen[1][f] for f in names], "no": [seen[0][f] for f in names]})
+        stems = [next(iter(features(f.rstrip("*"))[1:]), f) for f in names]
+        yield pd.DataFrame({"key": [*map(feature_key, names)], "stem": [*map(feature_key, stems)], "yes": [seen[1][f] for f in names], "no": [seen[0][f] for f in names]})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -132,10 +153,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     sizes = {r.toxic: r.many for r in texts.where("not held").groupBy("toxic").agg(F.count("*").alias("many")).collect()}
     if len(sizes) < 2:
         return ToxicityModel()
-    counted = texts.where("not held").mapInPandas(count_features, "feature string, yes long, no long")
-    counted = counted.groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).where("yes + no > 1")
-    common = counted.orderBy(F.desc(F.col("yes") + F.col("no")), "feature").limit(FEATURES).toArrow().to_pydict()
-    model = ToxicityModel(log_odds(dict(zip(common["feature"], zip(common["yes"], common["no"]))), sizes[1], sizes[0]))
+    counted = texts.where("not held").mapInPandas(count_features, "key long, stem long, yes long, no long")
+    counted = counted.groupBy("key", "stem").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).where("yes + no > 1")
+    columns = [c.to_numpy() for c in counted.select("key", "stem", "yes", "no").toArrow().columns]
+    model = ToxicityModel(log_odds(*columns, sizes[1], sizes[0]))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -47,3 +47,12 @@ def test_unseen_documents_are_told_apart(spark):
     scores = [r.s for r in odd.select(toxicity.toxicity_score(model, "text").alias("s")).collect()]
     assert scores[0] == scores[1] < 0.5 <= scores[2] == scores[3] and scores[4] < 0.5
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score(text) < 1e-9
+
+
+def test_rare_toxic_words_keep_their_score_among_many_others(spark):
+    rng = random.Random(2)
+    common = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=8)) for _ in range(45_000))
+    rows = [(i, common if i < 16 else "zuq", int(i >= 16)) for i in range(24)]  # invented words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.scores["zuq"] > model.scores["zzz"] > model.scores[common[:8]]  # toxic, unknown, clean
