@@ -21,20 +21,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(model, "text") < 0.5)
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, stored so that every reading sees the same keys.
 
-    Rows without an id can't be told apart from each other and stay.
+    Ids don't serve for that: they may be missing, or repeat with other texts.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, distance=4)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    path = run_folder(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one row of each near-duplicate group: one with the smallest id, if any has an id."""
+    rows = with_row_keys(spark, docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, distance=4)
+    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that hold no benchmark passage."""
-    leaks = decontamination.find_passages(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(spark, docs)
+    leaks = decontamination.find_passages(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
