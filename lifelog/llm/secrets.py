@@ -15,6 +15,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +31,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
-#: Base64 over one or more lines; the structure inside says where it ends.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line break, real or escaped as in JSON strings, and the indentation after it.
+BREAK = re.compile(r"(?:\r|\\+r)?(?:\n|\\+n)[\x20\t]*")
+#: Base64 over one or more lines; the structure inside says where a key starts and ends.
+BASE64 = re.compile(rf"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{{24,}}(?:{BREAK.pattern}[A-Za-z0-9+/]+)*")
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{48,}")
 SIGNED = re.compile(r"(?<![\w-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
@@ -94,6 +99,31 @@ def key_size(data: bytes) -> int:
     return der_key_size(data) or openssh_key_size(data)
 
 
+def decode(coded: str) -> bytes:
+    return binascii.a2b_base64(coded[:len(coded) - (len(coded) % 4 == 1)] + "===")
+
+
+def coded_keys(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key that begins a line of ``run``, lines of base64."""
+    breaks = [m.span() for m in BREAK.finditer(run)]
+    starts, ends = [0, *(b for _, b in breaks)], [*(a for a, _ in breaks), len(run)]
+    coded = "".join(run[a:b] for a, b in zip(starts, ends))
+    before = [0, *accumulate(b - a for a, b in zip(starts, ends))]  # letters before each line
+    done = 0
+    for start, at in zip(starts, before):
+        if at < done:
+            continue
+        if run.startswith("M", start):  # a DER sequence; its head tells how much to decode
+            outer = read_der(decode(coded[at:at + 24]).ljust(6, b"\0"), 0, (len(coded) - at) * 3 // 4)
+            size = der_key_size(decode(coded[at:at - (-outer[2] * 4 // 3)])) if outer else 0
+        else:
+            size = openssh_key_size(decode(coded[at:])) if coded.startswith("b3BlbnNzaC1r", at) else 0
+        if size:
+            done = at - (-size * 4 // 3)
+            last = bisect_left(before, done) - 1
+            yield start, starts[last] + done - before[last]
+
+
 def json_object(part: str) -> dict:
     try:
         found = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
@@ -106,17 +136,12 @@ def confirmed_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans whose decoded content has the structure of a key or signed token."""
     spans = []
     for m in BASE64.finditer(text):
-        coded = re.sub(r"[\r\n=]", "", m[0])
-        if coded[0] != "M" and not coded.startswith("b3BlbnNzaC1r"):
-            continue  # neither a DER sequence nor the OpenSSH mark
-        data = binascii.a2b_base64(coded[:len(coded) - (len(coded) % 4 == 1)] + "===")
-        if size := key_size(data):
-            letters = -(-size * 4 // 3)
-            places = [i for i, c in enumerate(m[0]) if c not in "\r\n="]
-            end = places[letters - 1] + 1
-            while m[0][end:end + 1] == "=":
+        first = m.start() + (m[0][0] in "nrt" and text.endswith("\\", 0, m.start()))  # that letter belongs to an escape
+        for start, end in coded_keys(text[first:m.end()]):
+            end += first
+            while text[end:end + 1] == "=":
                 end += 1
-            spans.append(("private_key", m.start(), m.start() + end))
+            spans.append(("private_key", first + start, end))
     for m in ANY_HEX.finditer(text):
         if size := key_size(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])):
             spans.append(("private_key", m.start(), m.start() + 2 * size))

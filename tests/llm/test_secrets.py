@@ -50,3 +50,18 @@ def test_columns_and_odd_rows(spark):
     found = docs.select(secrets.joined(secrets.secret_spans("text")).alias("spans"), secrets.mask_secrets("text").alias("masked")).collect()
     assert [r.spans for r in found] == ["", "", "assign:2:48,hex:8:48", "assign:2:48,hex:8:48", ""]
     assert [r.masked for r in found] == [None, "", "x [secret] y", "x [secret] y", "word " * 50_000]
+
+
+@pytest.mark.parametrize("data", [RSA, WRAPPED, OPENSSH])
+@pytest.mark.parametrize("line_break", ["\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"])
+def test_private_keys_in_json_strings_and_indented_blocks(data, line_break):
+    coded = base64.encodebytes(data).decode().strip().replace("\n", line_break)
+    text = line_break.join(['key: "-----BEGIN PRIVATE KEY-----', coded, '-----END PRIVATE KEY-----"'])
+    assert [text[s:e] for k, s, e in secrets.find_secrets(text) if k == "private_key"] == [coded]
+    assert coded not in secrets.mask(text)
+
+
+def test_each_of_several_keys_in_lines_of_base64_is_found():
+    coded = [base64.b64encode(data).decode() for data in (b"0" * 60, RSA, OPENSSH, b"1" * 33, WRAPPED)]
+    text = "keys:\n  " + "\n  ".join(coded)
+    assert [text[s:e] for k, s, e in secrets.find_secrets(text) if k == "private_key"] == [coded[1], coded[2], coded[4]]
