@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good texts.
 
-Each text gets a few counts. Labelled documents then choose, per language and
-measure, the strictest cutoff that is safe: an exact binomial test must show
-that at most ``RISK`` of the language's good documents fall beyond it. The
-error level is divided by the number of tests made, so all chosen cutoffs hold
-together; a language with too few labels to prove anything gets no cutoff.
+Each text gets a few counts. Labelled documents then choose the cutoffs of each
+language, which are tightened in a fixed order from the loosest to the
+strictest for as long as they are safe together: an exact binomial test must
+show that at most ``RISK`` of the language's good documents fall beyond any of
+them. As the first failure ends the search, the error level is shared only
+among languages, not among tests. A language with too few labels to prove
+anything gets no cutoff.
 
 Null and blank texts have no words and fail the base rule. A null language is
 a stratum of its own. Repeated rows each get their result.
@@ -14,10 +16,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog.llm.common import materialise, read_table
@@ -79,22 +82,39 @@ def is_safe(rejected: int, good: int, risk: float, error: float) -> bool:
     return sum(math.exp(ways(k) + k * math.log(risk) + (good - k) * math.log1p(-risk)) for k in range(rejected + 1)) <= error
 
 
+def tighten(groups: list[Row], risk: float, error: float) -> list[float | None]:
+    """The strictest cutoffs of one stratum that are safe together (None: no cutoff).
+
+    ``groups`` count good and bad documents by the number of cutoffs they exceed
+    in each measure. Steps that catch no further bad document are passed over;
+    good documents have no say in that, so the order stays fixed for their test.
+    """
+    cuts = {name: cuts for name, (_, cuts) in MEASURES.items()}
+    beyond = lambda chosen, kind: sum(g[kind] for g in groups if any(g[name] > at for name, at in chosen.items()))
+    chosen, good = {}, sum(g["good"] for g in groups)
+    for back in range(1, max(map(len, cuts.values())) + 1):
+        for name in (n for n in cuts if back <= len(cuts[n])):
+            tighter = chosen | {name: len(cuts[name]) - back}
+            if beyond(tighter, "bad") == beyond(chosen, "bad"):
+                continue
+            if not is_safe(beyond(tighter, "good"), good, risk, error):
+                return [cuts[n][chosen[n]] if n in chosen else None for n in cuts]
+            chosen = tighter
+    return [cuts[n][chosen[n]] if n in chosen else None for n in cuts]
+
+
 def safe_cutoffs(labelled: DataFrame, stratum: Column, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """The strictest safe cutoff of each stratum and measure (null: none).
+    """The strictest cutoffs of each stratum that are safe together (null: none).
 
-    ``labelled`` has the counts and ``quality`` (1 good, 0 bad). A row of counts
-    per stratum comes to the driver, so strata must be few, as languages are.
+    ``labelled`` has the counts and ``quality`` (1 good, 0 bad). Some counts per
+    stratum come to the driver, so strata must be few, as languages are.
     """
-    beyond = {(name, cut): F.expr(measure) > cut for name, (measure, cuts) in MEASURES.items() for cut in cuts}
-    good, bad = F.col("quality") == 1, F.col("quality") == 0
-    rows = labelled.groupBy(stratum.alias("stratum")).agg(
-        F.count_if(good).alias("good"), *(F.count_if(good & test).alias(f"good {name} {cut}") for (name, cut), test in beyond.items()),
-        *(F.count_if(bad & test).alias(f"bad {name} {cut}") for (name, cut), test in beyond.items())).collect()
-    error = error / max(1, len(rows) * len(beyond))
-    found = []
-    for row in rows:
-        safe = lambda name, cut: row[f"bad {name} {cut}"] > 0 and is_safe(row[f"good {name} {cut}"], row["good"], risk / len(MEASURES), error)
-        found.append((row["stratum"], *(min((c for c in cuts if safe(name, c)), default=None) for name, (_, cuts) in MEASURES.items())))
+    exceeded = [sum((F.coalesce(F.expr(measure) > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0)).alias(name) for name, (measure, cuts) in MEASURES.items()]
+    counts = labelled.groupBy(stratum.alias("stratum"), *exceeded).agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+    strata = defaultdict(list)
+    for row in counts.collect():
+        strata[row["stratum"]].append(row)
+    found = [(name, *tighten(groups, risk, error / len(strata))) for name, groups in strata.items()]
     return labelled.sparkSession.createDataFrame(found, "stratum string, " + ", ".join(f"{name}_cut double" for name in MEASURES))
 
 
@@ -103,8 +123,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stratum = F.coalesce("lang", F.lit(""))
     counted = materialise(docs.select("doc_id", stratum.alias("stratum"), quality_counts("text").alias("c")).select("doc_id", "stratum", "c.*"))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    cutoffs = safe_cutoffs(counted.join(known, "doc_id"), F.col("stratum"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    # What fails the base rule is rejected whatever the cutoffs, so it has no say in them.
+    cutoffs = safe_cutoffs(counted.where(~failed).join(known, "doc_id"), F.col("stratum"))
     beyond = [F.coalesce(F.expr(measure) > F.col(f"{name}_cut"), F.lit(False)) for name, (measure, _) in MEASURES.items()]
     reasons = F.array_compact(F.array(*(F.when(b, F.lit(name)) for b, name in zip(beyond, MEASURES))))
     # One row per language: small enough to send to every executor.

@@ -41,3 +41,11 @@ def test_only_proven_cutoffs_reject(spark):
     assert all(r.kept for r in found if r.doc_id is not None and 10_000 <= r.doc_id < 20_000)  # too few labels to reject
     assert not any(r.kept for r in found if r.doc_id is None or r.doc_id >= 20_000)
     assert quality.judge_quality(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_a_few_hundred_good_labels_suffice(spark):
+    plain, junk = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i}***" for i in range(40))
+    rows = [(1000 * n + i, plain if i < 230 else junk, lang) for n, lang in enumerate(("de", "en", "es", "fr")) for i in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 1000 < 230) as quality")
+    assert all(r.kept == (r.doc_id % 1000 < 230) for r in quality.judge_quality(docs, labels).collect())
