@@ -1,7 +1,8 @@
 """Judge URLs by site rules and, where none fits, by two character models.
 
 URLs that the rules accept or reject train one Markov model each, over a small
-alphabet of letters, marks and one sign for all digits. A character's chance
+alphabet of letters, marks and one sign for all digits. The rules look at host
+and path, the models at the whole URL with its query and fragment. A character's chance
 mixes those after the two, one and no characters before it, in proportion to
 what was seen. A URL's score is the mean log ratio of the two models, and the
 cutoff is the one that best separates rule-judged URLs kept out of training.
@@ -10,8 +11,8 @@ The models need a number per three characters, 64,000 in all, whatever the
 table's size; scoring is then a lookup inside each row. Counting, smoothing
 and scoring are DataFrame expressions throughout.
 
-A null URL, or one without ``://``, has an empty host and path, fits no rule and
-scores zero. If the rules accept or reject nothing, the cutoff is zero.
+A null URL, or one without ``://``, has an empty host and path and fits no rule;
+a null or empty one scores zero. If the rules accept or reject nothing, the cutoff is zero.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from lifelog.llm.common import materialise, read_table
 #: Site rules: host (with its subdomains), start of the path, verdict.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 #: Signs of the models; ``^`` stands before a URL and ``~`` for any other character.
-ALPHABET = "^~abcdefghijklmnopqrstuvwxyz0-./:@_%&="
+ALPHABET = "^~abcdefghijklmnopqrstuvwxyz0-./:@_%&=?#"
 SIZE = 40
 #: Weight of the shorter context, as a number of characters seen.
 BACKING = 5.0
@@ -49,9 +50,9 @@ def rule_for(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def grams(host: Column, path: Column) -> Column:
+def grams(url: Column) -> Column:
     """Number of each character with the two before it, as an array."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]+", "0"), f"[^{ALPHABET[2:].replace('-', '')}-]", "~")
+    text = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), "[0-9]+", "0"), f"[^{ALPHABET[2:].replace('-', '')}-]", "~")
     signs = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
 
     def numbered(signs: Column) -> Column:
@@ -100,9 +101,9 @@ def best_cutoff(scored: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """host, path, rule, score and verdict of each row of ``pages`` (page_id, url)."""
     host, path = url_parts("url")
-    split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    split = split.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules)).withColumn("grams", grams(F.col("host"), F.col("path")))
-    known = split.where("fit is not null").select("grams", (F.col("fit.verdict") == "allow").alias("accepted"), (F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0).alias("held"))
+    split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    split = split.withColumn("fit", rule_for(F.col("host"), F.col("path"), rules)).withColumn("grams", grams(F.col("url")))
+    known = split.where("fit is not null").select("grams", (F.col("fit.verdict") == "allow").alias("accepted"), (F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0).alias("held"))
     model = materialise(log_ratios(pages.sparkSession, known.where("not held")))
     tested = known.where("held").withColumn("model", model.scalar()).select("accepted", score("model", "grams").alias("score"))
     cutoff = materialise(best_cutoff(tested))

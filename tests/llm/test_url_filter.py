@@ -31,8 +31,8 @@ def test_parts_and_rules(spark):
 
 def test_scores_follow_the_smoothed_models(spark):
     known = [("aab", True), ("ab", True), ("bba", False), ("ac", False), ("b", False)]
-    frame = spark.createDataFrame(known, "t string, accepted boolean").selectExpr("t", "accepted", "'' as none")
-    judged = frame.select("accepted", url_filter.grams(frame.t, frame.none).alias("grams"))
+    frame = spark.createDataFrame(known, "t string, accepted boolean")
+    judged = frame.select("accepted", url_filter.grams(frame.t).alias("grams"))
     model = url_filter.log_ratios(spark, judged).head().model
 
     def chance(side, a, b, c):
@@ -53,3 +53,13 @@ def test_urls_like_rejected_ones_are_blocked(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
     assert (found[400].verdict, found[401].verdict) == ("block", "allow") and found[400].rule is None
+
+
+def test_queries_fragments_and_urls_without_a_scheme_are_scored(spark):
+    ends = ("#casino-win", "?page=casino-win"), ("#news", "?page=news")
+    urls = [f"http://site{i}.com/{'fr' if i % 2 else 'de'}/index.php{ends[i % 2][i // 2 % 2]}" for i in range(400)]
+    asked = [f"{site}/index.php{end}" for site in ("http://a.net", "a.net") for side in ends for end in side]
+    pages = spark.createDataFrame(list(enumerate(urls + asked)), "page_id long, url string")
+    found = {r.page_id: r.score for r in url_filter.judge_urls(pages).collect()}
+    for site in (400, 404):
+        assert max(found[site], found[site + 1]) < min(found[site + 2], found[site + 3])
