@@ -5,7 +5,7 @@ Used by the command line (``python -m lifelog``) and by the tests.
 
 from __future__ import annotations
 
-from lifelog.operators import activities, goals, journal, mood, quality, sleep, sleep_reports, views
+from lifelog.operators import activities, calendar, goals, history, journal, mood, notes, quality, sleep, sleep_reports, views
 from lifelog.plans import journal_load, sleep_load
 from lifelog.sources import backups, sleep_downloads
 from lifelog.streaming import ingest, sleep_stream
@@ -46,6 +46,9 @@ QUERIES = {
     "mood_change_days": mood.mood_change_days,
     "weekend_mood_gap": mood.weekend_mood_gap,
     "entry_hour_profile": mood.entry_hour_profile,
+    "calendar_report": calendar.calendar_report,
+    "note_words": notes.note_words,
+    "backfill_history": history.backfill_history,
     "goal_streaks": goals.goal_streaks,
     "goal_completion_rate": goals.goal_completion_rate,
     "goal_checkin_orphans": goals.goal_checkin_orphans,

@@ -1,4 +1,4 @@
-"""Name normalisation for cross-owner activity reports."""
+"""Unicode normal forms of names and notes."""
 
 from __future__ import annotations
 
@@ -30,3 +30,13 @@ def normalized_name(name: Column) -> Column:
         return names.map(lambda s: None if s is None else ud.normalize("NFC", s.strip()).lower())
 
     return pandas_udf(normalize, StringType())(name)
+
+
+def composed(text: Column) -> Column:
+    """The text in Unicode NFC, by the same kind of UDF as :func:`normalized_name`."""
+    def compose(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return texts.map(lambda s: None if s is None else ud.normalize("NFC", s))
+
+    return pandas_udf(compose, StringType())(text)

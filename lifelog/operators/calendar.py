@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifelog.functions import day_name, iso_week, month_label, month_name, sunday_weekday
+from lifelog.operators import journal
 
 CALENDAR_START = date(2018, 1, 1)
 
@@ -47,3 +48,27 @@ def calendar(spark: SparkSession, as_of: date, start: date = CALENDAR_START,
         F.format_string("Q%d-%d", quarter, F.year(d)).alias("QuarterYear"),
         weekday.isin(*weekend_days).alias("IsWeekend"),
         (~weekday.isin(*weekend_days)).alias("IsWeekday"))
+
+
+def owner_days(entries: DataFrame, as_of: date) -> DataFrame:
+    """Each owner's days from their first entry to ``as_of``: entries, and the length of every gap.
+
+    A gap's length follows from the entry days on either side of it, before
+    any empty day is generated: the window holds one row per day with entries,
+    and each of those rows then expands into its own day and the gap after it.
+    """
+    used = entries.where(F.col("date").between(F.lit(CALENDAR_START), F.lit(as_of)))
+    counted = used.groupBy("owner_id", F.col("date").alias("first")).agg(F.count("*").alias("n"))
+    following = F.lead("first").over(Window.partitionBy("owner_id").orderBy("first"))
+    stop = F.coalesce(following, F.date_add(F.lit(as_of), 1))
+    spans = counted.select("owner_id", "first", "n", F.date_sub(stop, 1).alias("last"))
+    days = spans.select("*", F.explode(F.sequence("first", "last")).alias("day"))
+    written = F.col("day") == F.col("first")
+    return days.select("owner_id", "day", F.when(written, F.col("n")).otherwise(0).alias("entries"),
+                       F.when(written, 0).otherwise(F.datediff("last", "first")).cast("long").alias("gap_days"))
+
+
+def calendar_report(spark: SparkSession, root: str, as_of="2024-07-01") -> DataFrame:
+    """Every day since an owner's first entry, with its entries and the length of its gap."""
+    as_of = as_of if isinstance(as_of, date) else date.fromisoformat(as_of)
+    return owner_days(journal.entries_table(spark, root), as_of)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -73,3 +73,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared folder for one run."""
     token = os.urandom(6).hex()
     return work_dir(spark, "runs", f"{label}-{token}")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared folder, so a lost executor costs nothing."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
