@@ -6,7 +6,7 @@ Used by the command line (``python -m lifelog``) and by the tests.
 from __future__ import annotations
 
 from lifelog.operators import activities, calendar, goals, history, journal, mood, notes, quality, sleep, sleep_reports, views
-from lifelog.plans import journal_load, sleep_load
+from lifelog.plans import daily_run, journal_load, publish, sleep_load
 from lifelog.sources import backups, sleep_downloads
 from lifelog.streaming import ingest, sleep_stream
 
@@ -81,6 +81,8 @@ QUERIES = {
     "backup_rejects": backups.backup_rejects,
     "backup_inventory": backups.backup_inventory,
     "archive_snapshots": journal_load.archive_snapshots,
+    "daily_refresh": daily_run.daily_refresh,
+    "publish_views": publish.publish_views,
     "journal_load": journal_load.journal_load,
     "incremental_ingest": ingest.incremental_ingest,
     "sleep_load": sleep_load.sleep_load,

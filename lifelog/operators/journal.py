@@ -2,7 +2,8 @@
 
 Each ``clean_*`` function takes the current snapshot of a landed table (see
 :func:`lifelog.sources.tables.current_snapshot`) and returns the cleaned
-columns. The ``*_table`` functions read ``<root>/<table>.parquet`` and do both.
+columns, with any more that ``keep`` names. The ``*_table`` functions read
+``<root>/<table>.parquet`` and do both, or read the tables that a refresh stored.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog.functions import epoch_ms_to_ts
-from lifelog.sources.tables import read_landed, snapshot
+from lifelog.sources.tables import read_landed, snapshot, stored_as
 
 # Names the app gives the default mood of groups 2, 3 and 4.
 DEFAULT_MOOD_NAMES = {2: "Good", 3: "Meh", 4: "Bad"}
@@ -25,10 +26,10 @@ REQUIRED_PREFS = {
 }
 
 
-def clean_entries(current: DataFrame) -> DataFrame:
+def clean_entries(current: DataFrame, *keep) -> DataFrame:
     ts = epoch_ms_to_ts("datetime")
     return current.select("owner_id", "id", ts.alias("datetime"), "mood", "note", "note_title",
-                          ts.cast("date").alias("date"))
+                          ts.cast("date").alias("date"), *keep)
 
 
 def clean_moods(current: DataFrame) -> DataFrame:
@@ -116,34 +117,42 @@ def pivot_prefs(prefs: DataFrame) -> DataFrame:
 
 # ---- table-level entry points: (spark, root) -> DataFrame ------------------------------
 
+@stored_as("clean_entries")
 def entries_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_entries(snapshot(spark, root, "journal_entries"))
 
 
+@stored_as("clean_moods")
 def moods_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_moods(snapshot(spark, root, "journal_moods"))
 
 
+@stored_as("clean_tags")
 def tags_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_tags(snapshot(spark, root, "journal_tags"))
 
 
+@stored_as("clean_tag_groups")
 def tag_groups_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_tag_groups(snapshot(spark, root, "journal_tag_groups"))
 
 
+@stored_as("clean_goals")
 def goals_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_goals(snapshot(spark, root, "journal_goals"))
 
 
+@stored_as("clean_goal_entries")
 def goal_entries_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_goal_entries(snapshot(spark, root, "goal_checkins"))
 
 
+@stored_as("entry_tags")
 def entry_tags_table(spark: SparkSession, root: str) -> DataFrame:
     return entry_tags(snapshot(spark, root, "journal_entries"))
 
 
+@stored_as("clean_prefs")
 def prefs_table(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot's settings (history accumulates), copies once."""
     raw = read_landed(spark, root, "journal_prefs")

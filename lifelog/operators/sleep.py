@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lifelog.functions import clock_text, minute_label, one_decimal_hours, round_half_even_div
 from lifelog.sources.sleep_downloads import (CLASSIC_LEVELS, in_window, newest_logs,
                                              sleep_occurrences)
+from lifelog.sources.tables import stored_as
 
 SUMMARY_STAGES = [("deep", "deep_sleep"), ("light", "light_sleep"), ("rem", "rem_sleep"),
                   ("wake", "wake")]
@@ -71,6 +72,7 @@ def flatten(logs: DataFrame) -> DataFrame:
     return out.select(*SLEEP_COLUMNS)
 
 
+@stored_as("clean_sleep")
 def clean_sleep(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct log (newest download winning, rejects dropped), flattened."""
     return flatten(newest_logs(sleep_occurrences(spark, root)))

@@ -18,7 +18,7 @@ from lifelog.functions.dates import EPOCH_MS_LIMIT
 from lifelog.operators import journal
 from lifelog.operators.calendar import CALENDAR_START, mood_groups
 from lifelog.operators.sleep import sleep_window
-from lifelog.sources.tables import latest_names, read_landed
+from lifelog.sources.tables import Refreshed, latest_names, read_landed
 
 AS_OF = date(2024, 7, 1)
 DAYS = 90
@@ -52,9 +52,16 @@ def recent_current_entries(spark: SparkSession, root: str, as_of=AS_OF, days=DAY
     return current.where(day > F.lit(_cutoff(as_of, days)))
 
 
-def recent_entries(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS) -> DataFrame:
+def recent_tagged_entries(spark: SparkSession, root: str | Refreshed, as_of=AS_OF, days=DAYS) -> DataFrame:
+    """clean_entries rows in the reporting window, with the list of their ``tags``."""
+    if isinstance(root, str):
+        return journal.clean_entries(recent_current_entries(spark, root, as_of, days), "tags")
+    return root.table("tagged_entries").where(F.col("date") > F.lit(_cutoff(as_of, days)))
+
+
+def recent_entries(spark: SparkSession, root: str | Refreshed, as_of=AS_OF, days=DAYS) -> DataFrame:
     """clean_entries rows in the reporting window."""
-    return journal.clean_entries(recent_current_entries(spark, root, as_of, days))
+    return recent_tagged_entries(spark, root, as_of, days).drop("tags")
 
 
 def _entry_details(entries: DataFrame, moods: DataFrame, groups: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def daily_means(details: DataFrame) -> DataFrame:
 
 def _tag_uses(spark, root, as_of, days) -> DataFrame:
     """Bridge rows of recent entries counted per owner and tag (map-side combined)."""
-    bridge = journal.entry_tags(recent_current_entries(spark, root, as_of, days))
+    bridge = journal.entry_tags(recent_tagged_entries(spark, root, as_of, days))
     return bridge.groupBy("owner_id", "tag").agg(F.count("*").alias("uses"))
 
 
@@ -147,8 +154,8 @@ def sleep_trend(spark: SparkSession, root: str, as_of=AS_OF, days=DAYS,
     are instead the tags of the group of that exact name, since tag ids
     differ between owners.
     """
-    entries = recent_current_entries(spark, root, as_of, days)
-    bridge = journal.entry_tags(entries, journal.entry_day().alias("day"))
+    entries = recent_tagged_entries(spark, root, as_of, days)
+    bridge = journal.entry_tags(entries, F.col("date").alias("day"))
     tags = journal.tags_table(spark, root)
     if group_name is None:
         bridge = bridge.where(F.col("tag").isin(*tag_ids))

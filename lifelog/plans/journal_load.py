@@ -11,33 +11,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lifelog import schemas
-from lifelog.operators.journal import pivot_prefs, prefs_table
+from lifelog.operators import journal
+from lifelog.operators.journal import prefs_table
 from lifelog.plans.stores import store_root
+from lifelog.session import materialise
 from lifelog.sources import backups, store
-from lifelog.sources.tables import current_snapshot, read_landed, table_path
-
-LEDGER = "ledger"
-REJECTS = "backup_rejects"
-PREFS = "prefs"
-
-
-def _as_of(as_of) -> date:
-    return as_of if isinstance(as_of, date) else date.fromisoformat(as_of)
-
-
-def landed_ledger(entries: DataFrame) -> DataFrame:
-    """Each owner's landed snapshot: name, source 'landed' and distinct entry count."""
-    current = current_snapshot(entries.select("owner_id", "backup_name", "id"))
-    return (current.groupBy("owner_id", "backup_name").agg(F.count_distinct("id").alias("entries"))
-            .select("owner_id", "backup_name", F.lit("landed").alias("source"), "entries"))
-
-
-def ensure_ledger(spark: SparkSession, target: str, landed_entries: DataFrame) -> None:
-    """Seed the ledger with the landed snapshots the first time."""
-    path = f"{target}/{LEDGER}"
-    if not store.exists(spark, path):
-        seed = landed_ledger(landed_entries)
-        store.replace_owners(spark, path, seed, seed.select("owner_id"))
+from lifelog.sources.tables import latest_names, read_landed
+from lifelog.sources.versions import Store
+
+LEDGER, REJECTS, PREFS = "ledger", "backup_rejects", "prefs"
+#: Stored tables: the backup collection each comes from, and how its rows are cleaned.
+CLEANED = {
+    "tagged_entries": ("dayEntries", lambda rows: journal.clean_entries(rows, "tags")),
+    "clean_moods": ("customMoods", journal.clean_moods),
+    "clean_tags": ("tags", journal.clean_tags),
+    "clean_tag_groups": ("tag_groups", journal.clean_tag_groups),
+    "clean_goals": ("goals", journal.clean_goals),
+    "clean_goal_entries": ("goalEntries", journal.clean_goal_entries),
+}
+LEDGER_SCHEMA = "owner_id long, backup_name string, source string, entries long"
+REJECT_SCHEMA = "path string, owner_id long, reason string"
+
+
+class StoredJournal:
+    """The cleaned tables of every owner's current snapshot, as refreshes left them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.snapshots = spark, Store(spark, f"{path}/snapshots")
+        self.rejected = f"{path}/{REJECTS}"
+
+    def table(self, name: str) -> DataFrame:
+        if name == "clean_entries":
+            return self.snapshots.read("tagged_entries").drop("tags")
+        if name == "entry_tags":
+            return journal.entry_tags(self.snapshots.read("tagged_entries"))
+        return self.snapshots.read(name)
+
+    def ledger(self) -> DataFrame:
+        """One row per owner: the current snapshot's name, where it came from, and its entries."""
+        return self.table(LEDGER) if self.snapshots.runs() else self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def rejects(self) -> DataFrame:
+        """Backup files that could not be decoded, each once."""
+        if not store.exists(self.spark, self.rejected):
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(self.rejected).dropDuplicates(["path"])
 
 
 def run_concurrently(spark: SparkSession, writes: list[tuple]) -> None:
@@ -53,61 +71,88 @@ def run_concurrently(spark: SparkSession, writes: list[tuple]) -> None:
         future.result()
 
 
-def ingest_files(spark: SparkSession, files: DataFrame, target: str) -> None:
-    """Land every decodable backup in ``files`` that is newer than the owner's snapshot.
+def newest_snapshots(good: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """(owner_id, backup_name, landed, path): the latest of decoded files and landed snapshots.
 
-    Each owner keeps the backup with the latest date among its current
-    snapshot and the files; the current snapshot wins a tie, so an older or
-    already processed backup never replaces it. Rejects are appended, the
-    collections of refreshed owners replaced, and the ledger written last so
-    a failed run is retried in full. Rerunning with the same files changes
-    nothing.
+    A landed snapshot wins against files of its name, a greater path against other files.
+    """
+    names = good.select("owner_id", F.col("file_name").alias("backup_name"), F.lit(False).alias("landed"), "path")
+    if landed is not None:
+        names = names.unionByName(latest_names(landed).withColumns({"landed": F.lit(True), "path": F.lit("")}))
+    return names.groupBy("owner_id").agg(F.max(F.struct("backup_name", "landed", "path")).alias("_s")).select("owner_id", "_s.*")
+
+
+def snapshot_rows(decoded: DataFrame, fresh: DataFrame, key: str, root: str | None) -> DataFrame:
+    """The raw rows of one collection in the ``fresh`` snapshots; of a repeated id the first counts."""
+    files = decoded.join(fresh, ["owner_id", "path"], "left_semi")
+    rows = backups.as_landed(backups.collection(files, key, "place"))
+    if root:
+        table = read_landed(decoded.sparkSession, root, schemas.COLLECTION_TABLES[key])
+        current = table.join(fresh.where("landed"), ["owner_id", "backup_name"], "left_semi")
+        rows = rows.unionByName(current.withColumn("place", F.lit(0)))
+    values = F.struct(*[c for c in rows.columns if c not in ("owner_id", "backup_name", "id", "place")])
+    first = rows.groupBy("owner_id", "backup_name", "id").agg(F.min_by(values, "place").alias("_v"))
+    return first.select("owner_id", "backup_name", "id", "_v.*")
+
+
+def settings_history(stored: StoredJournal, decoded: DataFrame, fresh: DataFrame, root: str | None) -> DataFrame:
+    """The settings in every snapshot so far of the owners in ``fresh``: stored, landed and decoded."""
+    files = decoded.join(fresh, ["owner_id", "path"], "left_semi")
+    raw = backups.as_landed(backups.collection(files, "prefs"))
+    if root:
+        landed = read_landed(stored.spark, root, "journal_prefs").join(fresh, "owner_id", "left_semi")
+        raw = raw.unionByName(landed).dropDuplicates(["owner_id", "backup_name", "position"])
+    rows = journal.pivot_prefs(raw)
+    if stored.snapshots.runs():
+        rows = rows.unionByName(stored.table("clean_prefs").join(fresh, "owner_id", "left_semi"))
+    return rows.dropDuplicates(["owner_id", "backup_name"])
+
+
+def refresh_journal(spark: SparkSession, target: str, files: DataFrame, root: str | None = None) -> StoredJournal:
+    """Bring the stored journals up to date with backup files and, given ``root``, landed snapshots.
+
+    An owner's tables are replaced only by a newer snapshot, all of them
+    together and with the ledger that names it, so an older or repeated backup changes
+    nothing, and neither does a rerun. Undecodable files are put aside first; once
+    there they are done, even if rewritten.
     """
-    named = backups.listing(files).where(F.col("file_day").isNotNull())
-    if store.exists(spark, f"{target}/{REJECTS}"):  # a rejected file is done, even if rewritten
-        named = named.join(store.read(spark, f"{target}/{REJECTS}").select("path"), "path", "left_anti")
+    stored = StoredJournal(spark, target)
+    named = backups.listing(files).where(F.col("file_day").isNotNull()).join(stored.rejects(), "path", "left_anti")
     decoded = backups.decode(files, named).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_new(spark, f"{target}/{REJECTS}", backups.rejects(decoded), ["path"])
-        good = decoded.where(F.col("reason").isNull())
-        best = good.groupBy("owner_id").agg(F.max("file_name").alias("file_name"))
-        ledger = store.read_owners(spark, f"{target}/{LEDGER}", best).select(
-            "owner_id", F.col("backup_name").alias("_current"))
-        fresh = (best.join(ledger, "owner_id", "left")
-                 .where(F.col("_current").isNull() | (F.col("file_name") > F.col("_current")))
-                 .select("owner_id", "file_name")).checkpoint()
-        if fresh.isEmpty():
-            return
-        chosen = decoded.join(fresh, ["owner_id", "file_name"], "left_semi")
-        owners = fresh.select("owner_id")
-        writes = [(store.replace_owners, table_path(target, table),
-                   backups.as_landed(backups.collection(chosen, key)), owners)
-                  for key, table in schemas.COLLECTION_TABLES.items()]
-        prefs = backups.as_landed(backups.collection(chosen, "prefs"))
-        writes.append((store.append_new, f"{target}/{PREFS}", pivot_prefs(prefs),
-                       ["owner_id", "backup_name"]))
-        run_concurrently(spark, writes)
-        entries = (backups.collection(chosen, "dayEntries").groupBy("owner_id", "file_name")
-                   .agg(F.count_distinct("id").alias("entries")))
-        new_rows = fresh.join(entries, ["owner_id", "file_name"], "left").select(
-            "owner_id", F.col("file_name").alias("backup_name"), F.lit("file").alias("source"),
-            F.coalesce("entries", F.lit(0)).cast("long").alias("entries"))
-        store.replace_owners(spark, f"{target}/{LEDGER}", new_rows, owners)
+        rejects = backups.rejects(decoded)
+        if not rejects.isEmpty():
+            rejects.write.mode("append").parquet(stored.rejected)
+        landed = read_landed(spark, root, "journal_entries") if root else None
+        known = stored.ledger().select("owner_id", F.struct("backup_name", F.col("source") == "landed").alias("_known"))
+        newest = newest_snapshots(decoded.where(F.col("reason").isNull()), landed).join(known, "owner_id", "left")
+        newer = F.col("_known").isNull() | (F.struct("backup_name", "landed") > F.col("_known"))
+        fresh = materialise(newest.where(newer).drop("_known"))
+        if not (stored.snapshots.runs() and fresh.isEmpty()):
+            tables = {name: clean(snapshot_rows(decoded, fresh, key, root)) for name, (key, clean) in CLEANED.items()}
+            tables["clean_prefs"] = settings_history(stored, decoded, fresh, root)
+            entries = snapshot_rows(decoded, fresh, "dayEntries", root).groupBy("owner_id").agg(F.count("id").alias("entries"))
+            source = F.when(F.col("landed"), "landed").otherwise("file")
+            tables[LEDGER] = fresh.join(entries, "owner_id", "left").select(
+                "owner_id", "backup_name", source.alias("source"), F.coalesce("entries", F.lit(0)).alias("entries"))
+            stored.snapshots.replace(tables, fresh)
     finally:
         decoded.unpersist()
+    return stored
+
+
+def chosen_files(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """The pickup listing's rows of each owner's new backup."""
+    chosen = backups.new_backups(spark, root, as_of).select("path")
+    return read_landed(spark, root, "backup_files").join(chosen, "path", "left_semi")
 
 
 def journal_load(spark: SparkSession, root: str, as_of="2024-07-01") -> DataFrame:
-    """Batch run over ``root``: the chosen new backup per owner is decoded and landed.
+    """Batch run over ``root``: store every owner's current snapshot, landed or from a new backup.
 
     Returns the ledger: one row per owner with its current snapshot.
     """
-    target = store_root(spark, root, "journal")
-    ensure_ledger(spark, target, read_landed(spark, root, "journal_entries"))
-    chosen = backups.new_backups(spark, root, as_of).select("path")
-    files = read_landed(spark, root, "backup_files").join(chosen, "path", "left_semi")
-    ingest_files(spark, files, target)
-    return store.read(spark, f"{target}/{LEDGER}")
+    return refresh_journal(spark, store_root(spark, root, "journal"), chosen_files(spark, root, as_of), root).ledger()
 
 
 def archive_root(spark: SparkSession, root: str) -> str:

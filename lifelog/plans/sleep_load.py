@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lifelog.operators.sleep import flatten
 from lifelog.plans.stores import store_root
+from lifelog.session import materialise
 from lifelog.sources import store
 from lifelog.sources.sleep_downloads import in_window, newest_logs, occurrences, rejects
 from lifelog.sources.tables import read_landed
+from lifelog.sources.versions import Store
 
 SLEEP_TABLE = "sleep_logs"
 REJECT_KEY = ["owner_id", "response_name", "log_id", "reason"]
@@ -36,3 +38,22 @@ def sleep_load(spark: SparkSession, root: str, as_of="2024-07-01", days: int = 9
     """The whole sleep run over ``<root>/sleep_responses.parquet``; returns the stored table."""
     target = store_root(spark, root, "sleep")
     return load_sleep(spark, read_landed(spark, root, "sleep_responses"), target, as_of, days)
+
+
+def refresh_sleep(spark: SparkSession, target: str, responses: DataFrame) -> Store:
+    """Bring the stored sleep of all owners up to date with all their downloads.
+
+    The store holds ``clean_sleep`` and ``sleep_rejects``, and in ``downloads``
+    what each owner's tables were made from. Only owners with other downloads than
+    that are worked on, so a rerun writes nothing.
+    """
+    stored = Store(spark, target)
+    content = F.bit_xor(F.xxhash64("response_name", "fetched_at", "sleep")).alias("content")
+    fresh = responses.groupBy("owner_id").agg(F.count("*").alias("n"), content)
+    if stored.runs():
+        fresh = fresh.join(stored.read("downloads"), ["owner_id", "n", "content"], "left_anti")
+    fresh = materialise(fresh)
+    if not (stored.runs() and fresh.isEmpty()):
+        found = occurrences(responses.join(fresh, "owner_id", "left_semi"))
+        stored.replace({"clean_sleep": flatten(newest_logs(found)), "sleep_rejects": rejects(found), "downloads": fresh}, fresh)
+    return stored

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from lifelog.session import work_dir
 
 # Layout of the stored tables; a new layout gets new folders instead of mixing schemas.
-STORE_LAYOUT = "v4"
+STORE_LAYOUT = "v5"
 
 
 def store_root(spark: SparkSession, root: str, label: str) -> str:

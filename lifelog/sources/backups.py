@@ -144,16 +144,20 @@ def decode(files: DataFrame, chosen: DataFrame) -> DataFrame:
                           F.from_json("payload", schemas.BACKUP_DOCUMENT).alias("doc"))
 
 
-def collection(decoded: DataFrame, key: str) -> DataFrame:
+def collection(decoded: DataFrame, key: str, place: str | None = None) -> DataFrame:
     """One decoded collection as a table: owner_id, file_name and the element fields.
 
-    ``prefs`` also gets each element's ``position`` in its list.
+    ``prefs`` also gets each element's ``position`` in its list; the others get it
+    in a column named ``place``, if one is given.
     """
     ok = decoded.where(F.col("reason").isNull())
     if key == "prefs":
         return ok.select("owner_id", "file_name",
                          F.posexplode(F.col("doc")[key]).alias("position", "_e")).select(
             "owner_id", "file_name", F.col("position").cast("long"), "_e.key", "_e.value")
+    if place:
+        return ok.select("owner_id", "file_name", F.posexplode(F.col("doc")[key]).alias(place, "_e")).select(
+            "owner_id", "file_name", place, "_e.*")
     return ok.select("owner_id", "file_name", F.explode(F.col("doc")[key]).alias("_e")).select(
         "owner_id", "file_name", "_e.*")
 

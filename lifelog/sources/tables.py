@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import wraps
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog import schemas
-from lifelog.sources import store
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,22 +24,35 @@ def stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_landed(spark: SparkSession, root: str | tuple[str, ...], name: str) -> DataFrame:
+class Refreshed(Protocol):
+    """Cleaned tables that a refresh has stored. Queries take it in place of a landed folder."""
+
+    def table(self, name: str) -> DataFrame: ...
+
+
+def stored_as(name: str) -> Callable:
+    """Let a function of ``(spark, root)`` return the stored table ``name`` where ``root`` is refreshed."""
+    def choose(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(compute)
+        def read(spark: SparkSession, root: str | Refreshed) -> DataFrame:
+            return compute(spark, root) if isinstance(root, str) else root.table(name)
+
+        return read
+
+    return choose
+
+
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table of ``root`` (``<root>/<name>.parquet``) with its declared schema.
 
-    ``root`` may be several folders: the landed tables first, then stores that
-    hold newer snapshots of some of them. A declared column that the table
-    lacks is an error, not a column of nulls.
+    A declared column that the table lacks is an error, not a column of nulls.
     """
     if name not in schemas.LANDED:
         raise ValueError(f"unknown table {name!r}; known: {sorted(schemas.LANDED)}")
-    first, *stores = (root,) if isinstance(root, str) else root
-    paths = [table_path(first, name), *(p for r in stores if store.exists(spark, p := table_path(r, name)))]
-    declared = schemas.LANDED[name]
-    if missing := set(declared.names) - set(spark.read.parquet(paths[0]).columns):
-        raise ValueError(f"{paths[0]} lacks the columns {sorted(missing)}")
-    tables = [spark.read.schema(declared).parquet(p).select(declared.names) for p in paths]
-    return reduce(DataFrame.unionByName, tables)
+    path, declared = table_path(root, name), schemas.LANDED[name]
+    if missing := set(declared.names) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(declared).parquet(path).select(declared.names)
 
 
 def latest_names(raw: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ import pytest
 from lifelog.catalog import QUERIES
 from tests.conftest import data_root
 
-WRITERS = {"sleep_load", "sleep_stream", "incremental_ingest", "journal_load", "archive_snapshots",
+WRITERS = {"sleep_load", "daily_refresh", "sleep_stream", "incremental_ingest", "journal_load", "archive_snapshots",
            "clean_prefs"}
-# Queries allowed an Arrow-batched Python step: name normalisation and backup decoding.
+# Queries allowed an Arrow-batched Python step: Unicode normal forms and backup decoding.
 ARROW_PYTHON = {"global_top_activities", "approx_distinct_activities", "approx_top_activities",
-                "decode_backups", "backup_rejects"}
+                "decode_backups", "backup_rejects", "note_words"}
 
 
 def plan_text(df) -> str:

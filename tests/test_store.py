@@ -87,26 +87,18 @@ def test_replace_owners_against_a_model(spark, scratch):
         assert sorted(tuple(r) for r in store.read(spark, path).collect()) == want
 
 
-def test_daily_run_twice(spark):
-    from lifelog.plans.daily_run import run_all
-    from tests.conftest import data_root
-
-    first = run_all(spark, data_root("odd"))
-    assert first["ledger"] > 0 and first["sleep_logs"] > 0
-    assert run_all(spark, data_root("odd")) == first
-    assert spark.sql("SELECT count(*) FROM daily_avgs").first()[0] > 0
-
-
 def test_new_backups_reach_the_views(spark):
-    from lifelog.plans.daily_run import run_all
+    from lifelog.plans.daily_run import daily_refresh
     from lifelog.sources.backups import decode_backups
     from tests.conftest import data_root
 
-    root = data_root("sf0.001")
-    run_all(spark, root)
+    root = data_root("odd")
+    first = sorted(map(str, daily_refresh(spark, root).collect()))
     fresh = decode_backups(spark, root).select("owner_id", "id").distinct()
     shown = spark.table("clean_entries").select("owner_id", "id")
     assert fresh.count() > 0 and fresh.join(shown, ["owner_id", "id"], "left_anti").count() == 0
+    assert sorted(map(str, daily_refresh(spark, root).collect())) == first
+    assert spark.sql("SELECT count(*) FROM daily_avgs").first()[0] > 0
 
 
 def test_append_new_knows_null_keys(spark, scratch):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lifelog.operators.sleep import flatten
+from lifelog.plans.journal_load import StoredJournal
 from lifelog.sources import backups
 from lifelog.sources.sleep_downloads import in_window, newest_logs, occurrences
 from lifelog.sources.tables import read_landed, table_path
@@ -45,15 +46,14 @@ def test_journal_ingest_in_batches(spark, scratch):
     root = data_root("sf0.001")
     table = pq.read_table(table_path(root, "backup_files")).sort_by([("path", "descending")])
     source, target, ckpt = (os.path.join(scratch, p) for p in ("in", "store", "ckpt"))
-    landed = read_landed(spark, root, "journal_entries")
     split(table, 3, source, [0])
-    start_ingest(spark, source, target, ckpt, landed, max_files_per_trigger=1).awaitTermination()
+    start_ingest(spark, source, target, ckpt, root, max_files_per_trigger=1).awaitTermination()
     split(table, 3, source, [1, 2])
-    start_ingest(spark, source, target, ckpt, landed, max_files_per_trigger=1).awaitTermination()
+    start_ingest(spark, source, target, ckpt, root, max_files_per_trigger=1).awaitTermination()
     # Replaying the whole input with a fresh checkpoint changes nothing.
-    start_ingest(spark, source, target, ckpt + "2", landed).awaitTermination()
+    start_ingest(spark, source, target, ckpt + "2", root).awaitTermination()
     got = {r.owner_id: (r.backup_name, r.source, r.entries)
-           for r in store.read(spark, os.path.join(target, "ledger")).collect()}
+           for r in StoredJournal(spark, target).ledger().collect()}
 
     # Brute force in plain Python over the same rows.
     import json
