@@ -26,9 +26,13 @@ from pyspark.sql import functions as F
 from lifelog.llm.common import read_table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+#: Formulas are read as they stand in their line; their annotations repeat them in another notation.
+INLINE |= frozenset("math semantics mi mn mo ms mtext mrow mfrac msqrt mroot mstyle mspace msub msup msubsup munder mover munderover mmultiscripts mpadded mphantom menclose mtable mtr mtd".split())
 #: Elements that hold no readable text, and those that have no end tag.
-SILENT = frozenset("script style noscript template head title svg math iframe object select option textarea button canvas audio video".split())
+SILENT = frozenset("annotation annotation-xml script style noscript template title svg iframe object select option textarea button canvas audio video".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Single pieces of text. Many links in them say little: an article may link whole sentences, and menus show by what holds them.
+PIECES = frozenset("p blockquote h1 h2 h3 h4 h5 h6 figcaption caption pre".split())
 #: Elements that end an open one of the second set when they begin.
 ENDS = {tag: {"p"} for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()}
 ENDS |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "p"}, "td": {"p"}, "th": {"p"}, "option": {"option"}}
@@ -77,8 +81,8 @@ class Page(HTMLParser):
             self.words.append(" ")
         elif tag == "a":
             self.links += 1
-        if tag in INLINE or tag in EMPTY - {"hr"} or tag in SILENT or tag in ("td", "th"):
-            return
+        if tag in INLINE or tag in EMPTY - {"hr"} or tag in SILENT or tag in ("td", "th", "head"):
+            return  # a head may lack its end tag; what it holds is silent by itself
         self.end_block()
         for at in range(len(self.open) - 1, 0, -1):
             open_ = self.nodes[self.open[at]].tag
@@ -122,7 +126,8 @@ class Page(HTMLParser):
     def evidence(self, node: Node) -> set[str]:
         """Cues of a node with its length and share of link text."""
         length = "none" if not node.size else "short" if node.size < 25 else "medium" if node.size < 80 else "long"
-        return node.cues | {f"length:{length}", f"links:{'many' if 2 * node.linked > node.size else 'few'}" if node.size else "links:none"}
+        links = "none" if not node.size else "many" if 2 * node.linked > node.size else "few"
+        return node.cues | {f"length:{length}"} | (set() if node.tag in PIECES and links == "many" else {f"links:{links}"})
 
 
 def log_sum(a: float, b: float) -> float:

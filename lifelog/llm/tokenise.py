@@ -2,7 +2,8 @@
 
 Both supported vocabularies split a text at white space before they merge
 bytes, so the ids of a text are the ids of its chunks, joined. A worker keeps
-the ids of chunks it has seen and asks the library only for new ones.
+the ids of chunks it has seen and asks the library only for new ones. Special tokens
+that a text names may reach across chunks, so the library gets such a text whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 #: Unicode white space, as the tokenizers' own split patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: A plain word up to an ASCII mark or white space; no token reaches across its end.
-WORD = f"[a-zA-Z\u00c0-\u024f]++(?=[!-@\\[-`{{-~{SPACE}]|$)"
+WORD = f"[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]++(?=[!-@\\[-`{{-~{SPACE}]|$)"
 #: Chunks of a vocabulary that drops white space and case, and of one that keeps
 #: both (a single space belongs to the word behind it).
 CHUNKS = {
@@ -39,11 +40,13 @@ class ChunkEncoder:
 
     def __init__(self, definition: str, spaces: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks, self.caseless = re.compile(CHUNKS[spaces]).findall, spaces == "dropped"
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.caseless:  # A-Z only, so that the tokenizer's own rules hold for the rest
             text = text.encode("utf-8").lower().decode("utf-8")
         chunks = self.chunks(text)

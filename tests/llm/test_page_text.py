@@ -16,6 +16,23 @@ def test_main_text_of_an_unseen_layout():
     assert MODEL.text(PAGE).split("\n\n") == ["Town & people !", STORY, "Line one line two x<y", "First", "Second", STORY]
 
 
+def test_text_that_is_easily_lost():
+    """Omitted end tags, linked sentences and formulas, in made-up pages of several layouts."""
+    menu, foot = "<ul class=menu><li><a href=1>Home</a><li><a href=2>News</a></ul>", "<footer>All rights reserved</footer>"
+    linked = f'<p><a href="x">{STORY}</a></p>'
+    formula = "<p>So <math><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></math> holds, and that settles the question for good.</p>"
+    want = [STORY, STORY, "So a=2 holds, and that settles the question for good."]
+    body = f"<p>{STORY}</p>{linked}{formula}"
+    pages = {
+        "no end of head": f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<article>{body}</article>{foot}",
+        "no body tag": f"<head><title>T</title><script>x()</script><nav>{menu}</nav><main>{body}</main>{foot}",
+        "divisions": f"<head><style>p {{}}</style><div id=nav>{menu}</div><div class='post content'>{body}</div><div class=footer>All rights reserved</div>",
+        "sections": f"<!doctype html><html><head><title>T</title></head><body><header>{menu}</header><main><section>{body}</section></main>{foot}</body></html>",
+    }
+    assert {name: MODEL.text(page).split("\n\n") for name, page in pages.items()} == dict.fromkeys(pages, want)
+    assert MODEL.text(f"<head>{STORY}") == MODEL.text(STORY)
+
+
 def test_messages_give_exact_marginals():
     page = page_text.Page("<div class=ad><p>one</p><div><p>two words</p></div></div><p>three</p>")
     weight, chances = 0.0, [0.0] * len(page.nodes)

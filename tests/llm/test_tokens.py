@@ -15,15 +15,13 @@ from lifelog.llm.tokenise import chunk_encoder, tokenizer_json
 
 FILES = {"word_bpe_49k.json": "dropped", "byte_bpe_50k.json": "kept"}
 #: Made-up texts with odd white space, marks, special-token names and long runs.
-TEXTS = ["", None, " ", "\n\n a  b\t\tc \n", "It's  ANNA'S naïve café x ́y", "<|endoftext|> end", "ΣΑΣ ſtreet 12345", "x" * 3000,
+TEXTS = ["", None, " ", "\n\n a  b\t\tc \n", "It's  ANNA'S naïve café x ́y", "<|endoftext|> end", "x <|endoftext|> Y<|ENDOFTEXT|>", "one <unk>two", "a×{b÷(é×) ×", "ΣΑΣ ſtreet 12345", "x" * 3000,
          "a\r\n\r\nb   ", "\x1c\x1d a\x85b", "日本語 テキスト 🙂🙂", "word " * 5000, "same", "same"]
 
 
 @lru_cache
 def tokenizer(name):
-    loaded = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def whole(name, text):
