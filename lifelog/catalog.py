@@ -74,6 +74,7 @@ QUERIES = {
     "approx_sleep_quantiles": sleep_reports.approx_sleep_quantiles,
     "mood_by_sleep_quality": sleep_reports.mood_by_sleep_quality,
     "sleep_tag_agreement": sleep_reports.sleep_tag_agreement,
+    "sleep_gaps": sleep_reports.sleep_gaps,
     "sleep_revisions": sleep_reports.sleep_revisions,
     "pick_backup": backups.pick_backup,
     "new_backups": backups.new_backups,

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog.functions import iso_week, iso_year, month_start
+from lifelog.operators.mood import _islands
 from lifelog.operators.sleep import clean_sleep, sleep_window
-from lifelog.operators.views import (AS_OF, DAYS, daily_avgs, entry_details, main_sleep_per_day,
-                                     sleep_trend)
+from lifelog.operators.views import (AS_OF, DAYS, _date, daily_avgs, entry_details,
+                                     main_sleep_per_day, sleep_trend)
 from lifelog.sources.sleep_downloads import sleep_occurrences
+from lifelog.sources.tables import read_landed
 
 
 def _main(spark, root, as_of, days) -> DataFrame:
@@ -142,3 +146,31 @@ def sleep_revisions(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("log").alias("versions"),
         F.max_by("response_name", order).alias("kept_response"))
     return agg.where((F.col("responses") >= 2) & (F.col("versions") >= 2))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
+def missing_nights(responses: DataFrame, sleep: DataFrame, as_of: date, reach: int = 90) -> DataFrame:
+    """Runs of days without a full sleep, by cause, from an owner's first covered day to ``as_of``.
+
+    A response covers its fetch day and the ``reach`` days before it. Missing days
+    that some response covers had no log; the others were never downloaded. Every step has at
+    most one row per owner and day, however many responses overlap.
+    """
+    fetched = responses.select("owner_id", utc_day(F.col("fetched_at")).alias("last")).distinct()
+    covered = fetched.select("owner_id", F.explode(F.sequence(F.date_sub("last", reach), "last")).alias("day")).distinct()
+    first = fetched.groupBy("owner_id").agg(F.date_sub(F.min("last"), reach).alias("first")).where(F.col("first") <= F.lit(as_of))
+    days = first.select("owner_id", F.explode(F.sequence("first", F.lit(as_of))).alias("day"))
+    slept = sleep.where(F.col("sleep_type") == "full").select("owner_id", F.col("date").alias("day"))
+    missing = days.join(slept, ["owner_id", "day"], "left_anti").join(covered.withColumn("cause", F.lit("no_log")), ["owner_id", "day"], "left")
+    runs = _islands(missing.fillna("not_downloaded", "cause"), ["owner_id", "cause"], "day")
+    start = F.date_sub("run_end", (F.col("run_length") - 1).cast("int"))
+    return runs.select("owner_id", start.alias("from_day"), F.col("run_end").alias("to_day"), F.col("run_length").alias("nights"), "cause")
+
+
+def sleep_gaps(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Which nights are missing, and whether the tracker had none or nobody downloaded them."""
+    return missing_nights(read_landed(spark, root, "sleep_responses"), clean_sleep(spark, root), _date(as_of))
