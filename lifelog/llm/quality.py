@@ -121,16 +121,20 @@ def safe_cutoffs(labelled: DataFrame, stratum: Column, risk: float = RISK, error
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts and verdict of each row of ``docs`` (doc_id, text, lang); ``labels``: doc_id, quality."""
     stratum = F.coalesce("lang", F.lit(""))
-    counted = materialise(docs.select("doc_id", stratum.alias("stratum"), quality_counts("text").alias("c")).select("doc_id", "stratum", "c.*"))
+    counted = materialise(docs.select("doc_id", stratum.alias("stratum"), F.xxhash64("text").alias("text_key"), quality_counts("text").alias("c"))
+                          .select("doc_id", "stratum", "text_key", "c.*"))
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     # What fails the base rule is rejected whatever the cutoffs, so it has no say in them.
-    cutoffs = safe_cutoffs(counted.where(~failed).join(known, "doc_id"), F.col("stratum"))
+    # Copies of a text are one piece of evidence, a good one if any label says so.
+    evidence = counted.where(~failed).join(known, "doc_id").drop("doc_id")
+    evidence = evidence.groupBy(*(c for c in evidence.columns if c != "quality")).agg(F.max("quality").alias("quality"))
+    cutoffs = safe_cutoffs(evidence, F.col("stratum"))
     beyond = [F.coalesce(F.expr(measure) > F.col(f"{name}_cut"), F.lit(False)) for name, (measure, _) in MEASURES.items()]
     reasons = F.array_compact(F.array(*(F.when(b, F.lit(name)) for b, name in zip(beyond, MEASURES))))
     # One row per language: small enough to send to every executor.
     judged = counted.join(F.broadcast(cutoffs), "stratum", "left").withColumns({"base_failed": failed, "beyond": reasons})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("beyond") == 0)).drop("stratum", *(f"{n}_cut" for n in MEASURES))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("beyond") == 0)).drop("stratum", "text_key", *(f"{n}_cut" for n in MEASURES))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,10 @@ BASE64 = re.compile(rf"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{{24,}}(?:{BREAK.pattern}[
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{48,}")
 SIGNED = re.compile(r"(?<![\w-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
+#: How a PEM file begins that is base64-encoded once more, as cluster secrets are, and how its keys end.
+CODED_PEM = "LS0tLS1CRUdJTi"
+PEM_END = re.compile(r"(?:\s*-----END [A-Z ]+-----)?")
+
 SEQUENCE, INTEGER, OCTETS, OID = 0x30, 0x02, 0x04, 0x06
 OPENSSH = b"openssh-key-v1\0"
 
@@ -103,6 +107,12 @@ def decode(coded: str) -> bytes:
     return binascii.a2b_base64(coded[:len(coded) - (len(coded) % 4 == 1)] + "===")
 
 
+def pem_size(text: str) -> int:
+    """Characters up to the end of the last private key in a decoded PEM file, else 0."""
+    end = max((end for kind, _, end in confirmed_spans(text) if kind == "private_key"), default=0)
+    return end and PEM_END.match(text, end).end()
+
+
 def coded_keys(run: str) -> Iterator[tuple[int, int]]:
     """Start and end of each private key that begins a line of ``run``, lines of base64."""
     breaks = [m.span() for m in BREAK.finditer(run)]
@@ -116,6 +126,8 @@ def coded_keys(run: str) -> Iterator[tuple[int, int]]:
         if run.startswith("M", start):  # a DER sequence; its head tells how much to decode
             outer = read_der(decode(coded[at:at + 24]).ljust(6, b"\0"), 0, (len(coded) - at) * 3 // 4)
             size = der_key_size(decode(coded[at:at - (-outer[2] * 4 // 3)])) if outer else 0
+        elif coded.startswith(CODED_PEM, at):
+            size = pem_size(decode(coded[at:]).decode("latin-1"))
         else:
             size = openssh_key_size(decode(coded[at:])) if coded.startswith("b3BlbnNzaC1r", at) else 0
         if size:

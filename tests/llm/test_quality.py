@@ -31,7 +31,7 @@ def test_safety_is_the_exact_binomial_bound():
 
 def test_only_proven_cutoffs_reject(spark):
     plain, junk = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i}***" for i in range(40))
-    rows = [(i, plain if i % 5 else junk, "en") for i in range(6000)] + [(10_000 + i, junk, "xx") for i in range(5)]
+    rows = [(i, f"{plain if i % 5 else junk} {i}", "en") for i in range(6000)] + [(10_000 + i, junk, "xx") for i in range(5)]
     rows += [(None, None, None), (20_000, "", None), (20_001, "few words", "en"), (20_002, "one two " * 30, "en"), (20_002, "one two " * 30, "en")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, lang string, quality string")
     labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(6000)] + [(None, None)], "doc_id long, quality int")
@@ -45,7 +45,15 @@ def test_only_proven_cutoffs_reject(spark):
 
 def test_a_few_hundred_good_labels_suffice(spark):
     plain, junk = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i}***" for i in range(40))
-    rows = [(1000 * n + i, plain if i < 230 else junk, lang) for n, lang in enumerate(("de", "en", "es", "fr")) for i in range(250)]
+    rows = [(1000 * n + i, f"{plain if i < 230 else junk} {i}", lang) for n, lang in enumerate(("de", "en", "es", "fr")) for i in range(250)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = docs.selectExpr("doc_id", "int(doc_id % 1000 < 230) as quality")
     assert all(r.kept == (r.doc_id % 1000 < 230) for r in quality.judge_quality(docs, labels).collect())
+
+
+def test_copies_are_one_piece_of_evidence(spark):
+    """A dozen good texts prove no cutoff, however often each is copied or labelled."""
+    plain, junk = " ".join(f"word{i}" for i in range(40)), " ".join(f"w{i}***" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{plain} {i % 12}" if i < 600 else f"{junk} {i}", "en") for i in range(620)], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 600) as quality")
+    assert all(r.kept for r in quality.judge_quality(docs, labels.union(labels)).collect())

@@ -1,4 +1,5 @@
 import base64
+import re
 import json
 
 import pytest
@@ -65,3 +66,15 @@ def test_each_of_several_keys_in_lines_of_base64_is_found():
     coded = [base64.b64encode(data).decode() for data in (b"0" * 60, RSA, OPENSSH, b"1" * 33, WRAPPED)]
     text = "keys:\n  " + "\n  ".join(coded)
     assert [text[s:e] for k, s, e in secrets.find_secrets(text) if k == "private_key"] == [coded[1], coded[2], coded[4]]
+
+
+@pytest.mark.parametrize("data", [RSA, WRAPPED, OPENSSH])
+def test_a_key_file_that_is_encoded_once_more(data):
+    """As in cluster secrets; the key is made up."""
+    body = "\n".join(re.findall(".{1,64}", base64.b64encode(data).decode()))
+    pem = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----\n"
+    coded = base64.b64encode(pem.encode()).decode()
+    text = f"data:\n  tls.key: {coded}\n  other: {base64.b64encode(b'-----BEGIN nothing').decode()}\n"
+    (kind, start, end), = [s for s in secrets.find_secrets(text) if s[0] == "private_key"]
+    assert text[start:end].rstrip("=") == coded[:end - start].rstrip("=") and len(coded) - (end - start) <= 4
+    assert coded[20:-20] not in secrets.mask(text)
