@@ -82,12 +82,14 @@ def newest_snapshots(good: DataFrame, landed: DataFrame | None) -> DataFrame:
     return names.groupBy("owner_id").agg(F.max(F.struct("backup_name", "landed", "path")).alias("_s")).select("owner_id", "_s.*")
 
 
-def snapshot_rows(decoded: DataFrame, fresh: DataFrame, key: str, root: str | None) -> DataFrame:
-    """The raw rows of one collection in the ``fresh`` snapshots; of a repeated id the first counts."""
-    files = decoded.join(fresh, ["owner_id", "path"], "left_semi")
+def snapshot_rows(files: DataFrame, fresh: DataFrame, key: str, root: str | None) -> DataFrame:
+    """The raw rows of one collection in the ``fresh`` snapshots, whose decoded ``files`` are given.
+
+    Of a repeated id the first counts.
+    """
     rows = backups.as_landed(backups.collection(files, key, "place"))
     if root:
-        table = read_landed(decoded.sparkSession, root, schemas.COLLECTION_TABLES[key])
+        table = read_landed(files.sparkSession, root, schemas.COLLECTION_TABLES[key])
         current = table.join(fresh.where("landed"), ["owner_id", "backup_name"], "left_semi")
         rows = rows.unionByName(current.withColumn("place", F.lit(0)))
     values = F.struct(*[c for c in rows.columns if c not in ("owner_id", "backup_name", "id", "place")])
@@ -95,9 +97,8 @@ def snapshot_rows(decoded: DataFrame, fresh: DataFrame, key: str, root: str | No
     return first.select("owner_id", "backup_name", "id", "_v.*")
 
 
-def settings_history(stored: StoredJournal, decoded: DataFrame, fresh: DataFrame, root: str | None) -> DataFrame:
+def settings_history(stored: StoredJournal, files: DataFrame, fresh: DataFrame, root: str | None) -> DataFrame:
     """The settings in every snapshot so far of the owners in ``fresh``: stored, landed and decoded."""
-    files = decoded.join(fresh, ["owner_id", "path"], "left_semi")
     raw = backups.as_landed(backups.collection(files, "prefs"))
     if root:
         landed = read_landed(stored.spark, root, "journal_prefs").join(fresh, "owner_id", "left_semi")
@@ -129,9 +130,10 @@ def refresh_journal(spark: SparkSession, target: str, files: DataFrame, root: st
         newer = F.col("_known").isNull() | (F.struct("backup_name", "landed") > F.col("_known"))
         fresh = materialise(newest.where(newer).drop("_known"))
         if not (stored.snapshots.runs() and fresh.isEmpty()):
-            tables = {name: clean(snapshot_rows(decoded, fresh, key, root)) for name, (key, clean) in CLEANED.items()}
-            tables["clean_prefs"] = settings_history(stored, decoded, fresh, root)
-            entries = snapshot_rows(decoded, fresh, "dayEntries", root).groupBy("owner_id").agg(F.count("id").alias("entries"))
+            chosen = materialise(decoded.join(fresh, ["owner_id", "path"], "left_semi"))  # nine tables come from it
+            tables = {name: clean(snapshot_rows(chosen, fresh, key, root)) for name, (key, clean) in CLEANED.items()}
+            tables["clean_prefs"] = settings_history(stored, chosen, fresh, root)
+            entries = snapshot_rows(chosen, fresh, "dayEntries", root).groupBy("owner_id").agg(F.count("id").alias("entries"))
             source = F.when(F.col("landed"), "landed").otherwise("file")
             tables[LEDGER] = fresh.join(entries, "owner_id", "left").select(
                 "owner_id", "backup_name", source.alias("source"), F.coalesce("entries", F.lit(0)).alias("entries"))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 OWNERS, RECORDS = "_owners", "_records"
 MOST_RUNS = 24
-#: Tables written at the same time, each by its own Spark job.
-WRITERS = 8
+#: Tables written at the same time, each by its own Spark job; the driver plans that many at once.
+WRITERS = 3
 
 
 class Store:
