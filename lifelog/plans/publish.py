@@ -17,6 +17,7 @@ from lifelog.functions.dates import MONTH_NAMES
 from lifelog.operators import calendar as cal
 from lifelog.operators import journal, views
 from lifelog.operators.sleep import clean_sleep, sleep_window
+from lifelog.session import materialise
 from lifelog.sources.tables import Refreshed
 
 
@@ -80,8 +81,11 @@ def register_views(spark: SparkSession, root: str | Refreshed, as_of=views.AS_OF
 
 
 def publish_views(spark: SparkSession, root: str, as_of=views.AS_OF, days=views.DAYS) -> DataFrame:
-    """Publish the views and list how many rows each holds for each owner."""
-    counts = [spark.table(name).groupBy("owner_id").agg(F.count("*").alias("row_count"))
-              .select(F.lit(name).alias("view_name"), "owner_id", "row_count")
+    """Publish the views and list how many rows each holds for each owner.
+
+    Views are counted one after another: a single plan over all of them would weigh on the driver.
+    """
+    counts = [materialise(spark.table(name).groupBy("owner_id").agg(F.count("*").alias("row_count"))
+                          .select(F.lit(name).alias("view_name"), "owner_id", "row_count"))
               for name in register_views(spark, root, as_of, days) if name not in HELPERS]
     return reduce(DataFrame.unionByName, counts)
