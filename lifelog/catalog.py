@@ -5,7 +5,7 @@ Used by the command line (``python -m lifelog``) and by the tests.
 
 from __future__ import annotations
 
-from lifelog.operators import activities, calendar, goals, history, journal, mood, notes, quality, sleep, sleep_reports, views
+from lifelog.operators import activities, calendar, goals, history, journal, mood, mood_models, notes, quality, sleep, sleep_reports, views
 from lifelog.plans import daily_run, journal_load, publish, sleep_load
 from lifelog.sources import backups, sleep_downloads
 from lifelog.streaming import ingest, sleep_stream
@@ -48,6 +48,8 @@ QUERIES = {
     "entry_hour_profile": mood.entry_hour_profile,
     "calendar_report": calendar.calendar_report,
     "note_words": notes.note_words,
+    "mood_drivers": mood_models.mood_drivers,
+    "mood_periods": mood_models.mood_periods,
     "backfill_history": history.backfill_history,
     "goal_streaks": goals.goal_streaks,
     "goal_completion_rate": goals.goal_completion_rate,
