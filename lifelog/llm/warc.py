@@ -19,6 +19,11 @@ import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from io import TextIOWrapper
+from itertools import batched
+from operator import and_
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,8 @@ ARCHIVE = "archive string, records long, bytes long"
 PAGE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 DATE = "2024-01-01T00:00:00Z"
 CHUNK = 1 << 20
+#: Pages read from an archive before they are handed on.
+ROWS = 10_000
 
 
 def page_records(pages: DataFrame, date: str = DATE) -> DataFrame:
@@ -39,11 +46,15 @@ def page_records(pages: DataFrame, date: str = DATE) -> DataFrame:
     rows = pages.select("page_id", F.regexp_replace("url", r"[\s\p{Cntrl}]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumns({"sha1": F.sha1(F.col("html").cast("binary")), "size": F.octet_length("html")})
     first = rows.groupBy("sha1", "size").agg(F.max("page_id").alias("response"))
-    rows = rows.join(first, ["sha1", "size"])
-    revisit = F.coalesce(F.col("page_id") != F.col("response"), F.col("response").isNotNull())
+    # Payloads meet their own page_id only, so that a common page doesn't bring all its copies to one task.
+    own = first.select("sha1", "size", F.col("response").alias("page_id"))
+    stored = rows.join(own, reduce(and_, (rows[c].eqNullSafe(own[c]) for c in own.columns)), "left_semi").withColumn("response", F.col("page_id"))
+    copies = rows.withColumn("html", F.lit("")).join(first, ["sha1", "size"]).where(~F.col("page_id").eqNullSafe(F.col("response")))
+    rows = stored.withColumn("revisit", F.lit(False)).unionByName(copies.withColumn("revisit", F.lit(True)))
+    revisit = F.col("revisit")
     name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(RECORD_END))
-    block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))
+    block = F.concat(http, F.col("html"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value)
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", name("page_id")),
@@ -59,16 +70,21 @@ def write_archives(records: DataFrame, folder: str) -> None:
     records.write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
 
 
-def inflate(data: bytes) -> Iterator[bytes]:
-    """The content of a gzip file, of one member or several, piece by piece."""
+def read_pieces(file) -> Iterator[bytes]:
+    """The content of an open file, piece by piece."""
+    return iter(lambda: file.read(CHUNK), b"")
+
+
+def inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of gzip data, of one member or several, in pieces of bounded size."""
     stream = zlib.decompressobj(31)
-    while data:
-        piece, data = data[:CHUNK], data[CHUNK:] if len(data) > CHUNK else b""
+    for piece in pieces:
         while piece:
-            yield stream.decompress(piece)
-            piece = stream.unused_data if stream.eof else b""
+            yield stream.decompress(piece, CHUNK)
+            piece = stream.unused_data if stream.eof else stream.unconsumed_tail
             if stream.eof:
                 stream = zlib.decompressobj(31)
+    yield stream.flush()
 
 
 def headers(head: bytes) -> dict[str, str]:
@@ -118,33 +134,33 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = open_store(folder)
         store.create_dir(path)
-        for content in (c for batch in batches for c in batch["content"]):
-            name, offset, lines = f"{os.urandom(8).hex()}.warc.gz", 0, []
-            with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-                for head, record in split_records(inflate(content)):
+        for archive in (a for batch in batches for a in batch["path"]):
+            name, records, offset = f"{os.urandom(8).hex()}.warc.gz", 0, 0
+            source_store, source_path = open_store(quote(archive, safe=":/"))
+            with (source_store.open_input_stream(source_path, compression=None) as file, store.open_output_stream(f"{path}/{name}", compression=None) as out,
+                  store.open_output_stream(f"{path}/{name}.index") as index):
+                for head, record in split_records(inflate(read_pieces(file))):
                     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                     member = packer.compress(record + RECORD_END.encode()) + packer.flush()
                     out.write(member)
-                    lines.append(json.dumps({"id": head.get("warc-record-id"), "type": head.get("warc-type"), "offset": offset, "length": len(member)}))
-                    offset += len(member)
-            with store.open_output_stream(f"{path}/{name}.index") as out:
-                out.write("\n".join(lines).encode())
-            yield pd.DataFrame({"archive": [name], "records": [len(lines)], "bytes": [offset]})
+                    place = {"id": head.get("warc-record-id"), "type": head.get("warc-type"), "offset": offset, "length": len(member)}
+                    index.write(json.dumps(place).encode() + b"\n")
+                    records, offset = records + 1, offset + len(member)
+            yield pd.DataFrame({"archive": [name], "records": [records], "bytes": [offset]})
 
+    # Only paths leave the listing; each task streams its archives, however large they are.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    return materialise(files.select("content").mapInPandas(rewrite, ARCHIVE))
+    return materialise(files.select("path").mapInPandas(rewrite, ARCHIVE))
 
 
 def read_record(file, offset: int, length: int) -> tuple[dict[str, str], bytes]:
     """Header and block of the one record at ``offset``."""
     file.seek(offset)
-    return next((head, record[record.index(RECORD_END.encode()) + 4:]) for head, record in split_records(inflate(file.read(length))))
+    return next((head, record[record.index(RECORD_END.encode()) + 4:]) for head, record in split_records(inflate([file.read(length)])))
 
 
 def read_pages(spark: SparkSession, folder: str, archives: DataFrame) -> DataFrame:
     """Page records, each read through the offset index; sizes and digests are of the full payload."""
-    names = [r.archive for r in archives.select("archive").collect()]
-
     def page(head: dict[str, str], block: bytes) -> tuple:
         http, _, payload = block.partition(RECORD_END.encode())
         number = lambda key: int(n) if (n := head.get(key, "").removeprefix("<urn:page:").rstrip(">")) else None
@@ -156,14 +172,14 @@ def read_pages(spark: SparkSession, folder: str, archives: DataFrame) -> DataFra
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = open_store(folder)
-        for name in (names[n] for batch in batches for n in batch["id"]):
-            with store.open_input_file(f"{path}/{name}.index") as file:
-                places = [json.loads(line) for line in file.read().splitlines()]
-            with store.open_input_file(f"{path}/{name}") as file:
-                rows = [page(*read_record(file, p["offset"], p["length"])) for p in places]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    return spark.range(0, len(names), 1, max(1, len(names))).mapInPandas(read, PAGE)
+        for name in (n for batch in batches for n in batch["archive"]):
+            with store.open_input_stream(f"{path}/{name}.index") as index, store.open_input_file(f"{path}/{name}") as file:
+                places = (json.loads(line) for line in TextIOWrapper(index, "utf-8"))
+                for some in batched(places, ROWS):
+                    rows = [page(*read_record(file, p["offset"], p["length"])) for p in some]
+                    yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGE.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+    return archives.select("archive").mapInPandas(read, PAGE)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

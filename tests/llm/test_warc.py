@@ -25,7 +25,8 @@ def test_every_record_is_its_own_member(spark):
     record = lambda n: b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Length: %d\r\n\r\n" % (n, n) + b"z" * n
     content = b"\r\n\r\n".join(record(n) for n in (0, 5, 70_000)) + b"\r\n\r\n"
     for data in (gzip.compress(content), b"".join(gzip.compress(record(n) + b"\r\n\r\n") for n in (0, 5, 70_000))):
-        assert [r for _, r in warc.split_records(warc.inflate(data))] == [record(n) for n in (0, 5, 70_000)]
+        assert [r for _, r in warc.split_records(warc.inflate([data]))] == [record(n) for n in (0, 5, 70_000)]
+        assert [r for _, r in warc.split_records(warc.inflate(data[i:i + 7] for i in range(0, len(data), 7)))] == [record(n) for n in (0, 5, 70_000)]
     assert list(warc.split_records([])) == []
     with pytest.raises(ValueError):
         list(warc.split_records([content[:-100]]))
@@ -35,3 +36,15 @@ def test_no_pages(spark):
     whole, folder = run_folder(spark, "whole"), run_folder(spark, "split")
     warc.write_archives(warc.page_records(spark.createDataFrame([], "page_id long, url string, html string")), whole)
     assert warc.read_pages(spark, folder, warc.normalise_archives(spark, whole, folder)).count() == 0
+
+
+def test_inflated_pieces_stay_small():
+    content = b"z" * (20 * warc.CHUNK) + b"end"
+    pieces = list(warc.inflate([gzip.compress(content)]))
+    assert b"".join(pieces) == content and max(map(len, pieces)) <= warc.CHUNK
+
+
+def test_archives_in_a_folder_with_spaces(spark):
+    whole, folder = run_folder(spark, "whole 100% é"), run_folder(spark, "split")
+    warc.write_archives(warc.page_records(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string")), whole)
+    assert warc.read_pages(spark, folder, warc.normalise_archives(spark, whole, folder)).count() == 1
