@@ -22,38 +22,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, stored so that every reading sees the same keys.
+    """Each row of ``docs`` as ``row``, with a unique ``row_key``, stored so that every reading sees the same keys.
 
     Ids don't serve for that: they may be missing, or repeat with other texts.
     """
     path = run_folder(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one row of each near-duplicate group: one with the smallest id, if any has an id."""
+    """Keep one row of each near-duplicate group: one with the smallest id, if any has an id.
+
+    Null texts and texts without words are copies of each other.
+    """
     rows = with_row_keys(spark, docs)
-    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=4, distance=4)
-    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    groups = simhash.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), shingle_words=4, distance=4)
+    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "row.doc_id"), "row_key")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))
     kept = named.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that hold no benchmark passage."""
+    """Keep documents that hold no benchmark passage; null texts hold none."""
     rows = with_row_keys(spark, docs)
-    leaks = decontamination.find_passages(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    leaks = decontamination.find_passages(rows.select(F.col("row_key").alias("doc_id"), "row.text"), read_table(spark, root, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("row.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts; documents without any stay as they are."""
-    masked = docs.withColumn("masked", secrets.mask_secrets("text"))
-    size = F.when(F.col("masked") == F.col("text"), F.col("n_chars")).otherwise(F.char_length("masked"))
-    kept = masked.withColumn("n_chars", F.coalesce(size, "n_chars").cast(docs.schema["n_chars"].dataType))
-    return kept.withColumn("text", F.col("masked")).select(docs.columns)
+    """Replace secrets in the texts; documents without any stay as they are, null texts too."""
+    rows = docs.select(F.struct("*").alias("row"), secrets.mask_secrets("text").alias("masked"))
+    size = F.when(F.col("masked") == F.col("row.text"), F.col("row.n_chars")).otherwise(F.char_length("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.coalesce(size, "row.n_chars").cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
