@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
@@ -58,19 +57,6 @@ class StoredJournal:
         return self.spark.read.schema(REJECT_SCHEMA).parquet(self.rejected).dropDuplicates(["path"])
 
 
-def run_concurrently(spark: SparkSession, writes: list[tuple]) -> None:
-    """Run independent table writes ``(fn, path, *args)`` as concurrent Spark jobs.
-
-    Each write is its own job on the cluster; submitting them from a few
-    threads overlaps their scheduling and small stages. The first failure is
-    raised after all have finished.
-    """
-    with ThreadPoolExecutor(max_workers=min(8, len(writes))) as pool:
-        futures = [pool.submit(fn, spark, path, *args) for fn, path, *args in writes]
-    for future in futures:
-        future.result()
-
-
 def newest_snapshots(good: DataFrame, landed: DataFrame | None) -> DataFrame:
     """(owner_id, backup_name, landed, path): the latest of decoded files and landed snapshots.
 
@@ -158,40 +144,36 @@ def journal_load(spark: SparkSession, root: str, as_of="2024-07-01") -> DataFram
 
 
 def archive_root(spark: SparkSession, root: str) -> str:
-    return store_root(spark, root, "archive")
+    return store_root(spark, root, "snapshot_archive")
 
 
 def archive_snapshots(spark: SparkSession, root: str, as_of="2024-07-01",
                       stamp: str | None = None) -> DataFrame:
     """Keep a stamped copy of each decoded new backup's collections.
 
-    Written as JSON lines under ``<archive>/<collection>/owner_id=<n>/snapshot=<stamp>``
-    with a dynamic partition overwrite, so a rerun in the same minute replaces
+    Written as one JSON line per backup, with all its collections, under
+    ``<archive>/snapshot=<stamp>/owner_id=<n>``. A rerun in the same minute replaces
     its own copy. ``stamp`` defaults to the run's UTC minute, 'YYYYMMDD_HHMM'.
     Returns the rows archived per owner, snapshot and collection.
     """
     stamp = stamp or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M")
     archive = archive_root(spark, root)
-    decoded = backups.decoded_backups(spark, root, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    def write(spark_, path, key):
-        rows = backups.collection(decoded, key).withColumn("snapshot", F.lit(stamp))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("owner_id", "snapshot").json(path))
+    folder = f"{archive}/snapshot={stamp}"
+    decoded = backups.decoded_backups(spark, root, as_of).where(F.col("reason").isNull())
+    # Tasks move their own folders into place; only a rerun has folders to replace, which is done one by one.
+    (decoded.select("owner_id", "file_name", "doc").write.mode("overwrite" if store.exists(spark, folder) else "append")
+     .option("partitionOverwriteMode", "dynamic").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy("owner_id").json(folder))
+    sizes = F.array(*[F.struct(F.lit(key).alias("collection"), F.size(F.col("doc")[key]).cast("long").alias("size")) for key in backups.COLLECTIONS])
+    return (archived(spark, archive, stamp).select("owner_id", "snapshot", "file_name", F.inline(sizes)).where("size > 0")
+            .groupBy("owner_id", "snapshot", "file_name", "collection").agg(F.sum("size").alias("rows")))
 
-    try:
-        run_concurrently(spark, [(write, f"{archive}/{key}", key) for key in backups.COLLECTIONS])
-    finally:
-        decoded.unpersist()
-    parts = []
-    for key in backups.COLLECTIONS:
-        copy = spark.read.schema("file_name string, owner_id long, snapshot string").json(f"{archive}/{key}").where(F.col("snapshot") == stamp)
-        parts.append(copy.groupBy("owner_id", "snapshot", "file_name").agg(F.count("*").alias("rows"))
-                     .withColumn("collection", F.lit(key)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("owner_id").cast("long"), F.col("snapshot").cast("string"),
-                      "file_name", "collection", "rows")
+
+def archived(spark: SparkSession, archive: str, stamp: str | None = None) -> DataFrame:
+    """The archived backups, of one run minute if ``stamp`` is given."""
+    schema = StructType([StructField("doc", schemas.BACKUP_DOCUMENT), StructField("file_name", StringType()),
+                         StructField("owner_id", LongType()), StructField("snapshot", StringType())])
+    return spark.read.schema(schema).option("basePath", archive).json(f"{archive}/snapshot={stamp}" if stamp else archive)
 
 
 def read_archive(spark: SparkSession, archive: str, collection: str, stamp: str | None = None) -> DataFrame:
@@ -199,15 +181,9 @@ def read_archive(spark: SparkSession, archive: str, collection: str, stamp: str
 
     Columns: the collection's fields, then file_name, owner_id and snapshot.
     """
-    element = schemas.BACKUP_DOCUMENT[collection].dataType.elementType
-    fields = list(element.fields)
-    if collection == "prefs":
-        fields = [StructField("position", LongType())] + fields
-    schema = StructType(fields + [StructField("file_name", StringType()),
-                                  StructField("owner_id", LongType()),
-                                  StructField("snapshot", StringType())])
-    copy = spark.read.schema(schema).json(f"{archive}/{collection}")
-    return copy.where(F.col("snapshot") == stamp) if stamp else copy
+    place = [F.col("position").cast("long")] if collection == "prefs" else []
+    elements = archived(spark, archive, stamp).select("file_name", "owner_id", "snapshot", F.posexplode(F.col("doc")[collection]).alias("position", "element"))
+    return elements.select(*place, "element.*", "file_name", "owner_id", "snapshot")
 
 
 def stored_prefs(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zipfile
 import pytest
 
 from lifelog.sources import backups
+from tests import landed
 
 PREFS = [{"key": "AUTO_BACKUP_IS_ON", "value": True}, {"key": "LAST_DAYS_IN_ROWS_NUMBER", "value": 3},
          {"key": "DAYS_IN_ROW_LONGEST_CHAIN", "value": 9},
@@ -104,6 +105,23 @@ def test_archive_round_trip(spark):
         assert spark_rows(got) == spark_rows(want)
 
 
+def test_archive_holds_one_folder_per_owner_and_minute(spark, scratch):
+    """A rerun in the same minute replaces its own copy; another minute gets a new one."""
+    from lifelog.plans.journal_load import archive_root, archive_snapshots, read_archive
+
+    name = "backup_2024_06_30.journal"
+    files = [landed.backup_row(o, name, landed.backup(tags=[{"id": i} for i in range(o)])) for o in (1, 2)]
+    root = landed.write_landed(spark, scratch, backup_files=files)
+    want = [(1, "prefs", 4), (1, "tags", 1), (2, "prefs", 4), (2, "tags", 2)]
+    for stamp in ("20240701_0000", "20240701_0000", "20240701_0001"):
+        found = archive_snapshots(spark, root, stamp=stamp)
+        assert sorted((r.owner_id, r.collection, r.rows) for r in found.collect()) == want
+    archive = archive_root(spark, root)
+    assert read_archive(spark, archive, "tags").count() == 6
+    folders = {f.rsplit("/", 1)[0].split("snapshot_archive/")[1].split("/", 1)[1] for f in spark.read.text(archive).inputFiles()}
+    assert folders == {f"snapshot=20240701_000{m}/owner_id={o}" for m in (0, 1) for o in (1, 2)}
+
+
 def test_any_damage_to_a_compressed_backup_is_a_reject():
     """Every single flipped byte of a made-up compressed backup gives a reason or a document."""
     buf = io.BytesIO()
