@@ -79,3 +79,18 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared folder, so a lost executor costs nothing."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`materialise` for large tables: compressed, and readers take only the columns they need."""
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows over all shuffle partitions by ``keys``, for steps that take far more time or memory than their bytes suggest.
+
+    Adaptive execution would join such partitions by their compressed size into a few large tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

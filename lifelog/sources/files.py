@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lifelog import schemas
+from lifelog.session import materialise, spread
 from lifelog.sources import backups
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -66,6 +67,7 @@ def file_report(docs: DataFrame) -> DataFrame:
 
 def land(files: DataFrame, target: str, batch: int) -> None:
     """Write the records of ``files`` and the report on them, each table in a folder of this batch."""
+    files = materialise(spread(files, "path"))  # each file is opened once, and many small ones make few tasks
     docs = documents(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = docs.where("doc IS NOT NULL").select("owner_id", F.col("backup_name").alias("file_name"), "reason", "doc")
