@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lifelog.session import materialise
+from lifelog.session import spread, stored
 from lifelog.sources import backups
 from lifelog.sources.tables import read_landed
 
 #: What makes a version of an entry; order and repeats of tags matter.
 VALUES = ("datetime", "mood", "note", "note_title", "tags")
+PARTS = 16
 
 
 def values_digest(record: Column | None = None) -> Column:
@@ -45,7 +46,10 @@ def entry_versions(records: DataFrame) -> DataFrame:
     owner = Window.partitionBy("owner_id")
     numbered = snapshots.select("owner_id", "backup_name", "path", F.row_number().over(owner.orderBy("backup_name")).alias("n"),
                                 F.count("*").over(owner).alias("last"))
-    held = records.where(F.col("id").isNotNull()).join(numbered, ["owner_id", "backup_name", "path"])
+    # One snapshot can hold a large share of all entries, so its entries are joined in parts.
+    numbered = numbered.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    held = records.where(F.col("id").isNotNull()).withColumn("part", F.pmod(F.hash("id"), F.lit(PARTS)))
+    held = spread(held.join(numbered, ["owner_id", "backup_name", "path", "part"]), "owner_id", "id")
     held = held.groupBy("owner_id", "id", "n", "last", "backup_name").agg(F.min_by("digest", "place").alias("digest"))
 
     entry = Window.partitionBy("owner_id", "id").orderBy("n")
@@ -64,4 +68,4 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
     decoding is dear.
     """
     records = snapshot_records(read_landed(spark, root, "journal_entries"), read_landed(spark, root, "backup_files"))
-    return entry_versions(materialise(records))
+    return entry_versions(stored(records))
