@@ -16,6 +16,7 @@ from lifelog.operators import journal
 from lifelog.operators.calendar import mood_groups
 from lifelog.operators.sleep import clean_sleep
 from lifelog.operators.views import quality_label
+from lifelog.session import spread, stored
 from lifelog.sources.tables import snapshot
 
 DRIVERS = "owner_id long, kind string, factor string, days long, effect double"
@@ -79,11 +80,6 @@ def fit_effects(day: np.ndarray, factor: np.ndarray, mood: np.ndarray, tolerance
     return effects
 
 
-def spread_owners(rows: DataFrame) -> DataFrame:
-    """Owners over all shuffle partitions: models take long over few bytes, which would else be joined into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner_id")
-
-
 def effects_by_owner(moods: DataFrame, factors: DataFrame) -> DataFrame:
     """One model per owner: days and effect of every factor."""
     def fit(owner: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -94,12 +90,12 @@ def effects_by_owner(moods: DataFrame, factors: DataFrame) -> DataFrame:
         found = group.size().reset_index(name="days")
         return found.assign(owner_id=owner[0], effect=fit_effects(day, group.ngroup().to_numpy(), mood))[[c.split()[0] for c in DRIVERS.split(", ")]]
 
-    return spread_owners(factors.join(moods, ["owner_id", "day"])).groupBy("owner_id").applyInPandas(fit, DRIVERS)
+    return spread(factors.join(moods, ["owner_id", "day"]), "owner_id").groupBy("owner_id").applyInPandas(fit, DRIVERS)
 
 
 def mood_drivers(spark: SparkSession, root: str) -> DataFrame:
     """What moves each owner's mood, the other factors of the same days accounted for."""
-    rated = rated_entries(spark, root)
+    rated = stored(rated_entries(spark, root))  # moods, activities and weekdays come from it
     return effects_by_owner(day_moods(rated), day_factors(rated, journal.tags_table(spark, root), clean_sleep(spark, root)))
 
 
@@ -135,7 +131,7 @@ def periods_by_owner(moods: DataFrame, penalty: float) -> DataFrame:
         return pd.DataFrame({"owner_id": owner[0], "from_day": day[starts], "to_day": day[ends - 1], "days": ends - starts,
                              "avg_mood": np.add.reduceat(mood, starts) / (ends - starts)})
 
-    return spread_owners(moods).groupBy("owner_id").applyInPandas(cut, PERIODS)
+    return spread(moods, "owner_id").groupBy("owner_id").applyInPandas(cut, PERIODS)
 
 
 def mood_periods(spark: SparkSession, root: str, penalty: float = PENALTY) -> DataFrame:
