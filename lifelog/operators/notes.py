@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lifelog.functions import composed
@@ -22,17 +22,17 @@ def words(text: Column) -> Column:
 def word_moods(entries: DataFrame, moods: DataFrame, groups: DataFrame) -> DataFrame:
     """Per owner and word: the entries that hold it and their mean mood, beside the owner's mean.
 
-    Words are counted once per entry. Counts and sums are combined before the
-    shuffle, and owner means are joined to words, not to entries.
+    Words are counted once per entry, and per mood before moods get their values, so no text
+    passes through a join. A null word stands for the entry itself.
     """
     known = moods.join(F.broadcast(groups.select(F.col("id").alias("mood_group_id"))), "mood_group_id", "left_semi")
-    rated = entries.join(known.select("owner_id", F.col("id").alias("mood"), "mood_value"), ["owner_id", "mood"])
-    owners = rated.groupBy("owner_id").agg(F.avg("mood_value").alias("owner_avg"))
-    texts = rated.where("note_title != '' OR note != ''")
-    held = F.array_distinct(F.concat(words(F.col("note_title")), words(F.col("note"))))
-    counted = texts.select("owner_id", "mood_value", F.explode(held).alias("word")).groupBy("owner_id", "word").agg(
-        F.count("*").alias("entries"), F.avg("mood_value").alias("avg_mood"))
-    return counted.join(owners, "owner_id").select("owner_id", "word", "entries", "avg_mood", "owner_avg")
+    held = F.array_distinct(F.concat(words(F.col("note_title")), words(F.col("note")), F.array(F.lit(None).cast("string"))))
+    counted = entries.select("owner_id", "mood", F.explode(held).alias("word")).groupBy("owner_id", "mood", "word").agg(F.count("*").alias("n"))
+    rated = counted.join(known.select("owner_id", F.col("id").alias("mood"), "mood_value"), ["owner_id", "mood"])
+    means = rated.groupBy("owner_id", "word").agg(F.sum("n").alias("entries"), (F.sum(F.col("n") * F.col("mood_value")) / F.sum(
+        F.when(F.col("mood_value").isNotNull(), F.col("n")))).alias("avg_mood"))
+    owner_avg = F.max(F.when(F.col("word").isNull(), F.col("avg_mood"))).over(Window.partitionBy("owner_id"))
+    return means.withColumn("owner_avg", owner_avg).where(F.col("word").isNotNull()).select("owner_id", "word", "entries", "avg_mood", "owner_avg")
 
 
 def note_words(spark: SparkSession, root: str) -> DataFrame:
