@@ -17,8 +17,8 @@ from lifelog.functions.dates import MONTH_NAMES
 from lifelog.operators import calendar as cal
 from lifelog.operators import journal, views
 from lifelog.operators.sleep import clean_sleep, sleep_window
-from lifelog.session import materialise
-from lifelog.sources.tables import Refreshed
+from lifelog.session import materialise, stored
+from lifelog.sources.tables import Refreshed, snapshot
 
 
 #: Views for use in questions; they are not reports.
@@ -80,12 +80,28 @@ def register_views(spark: SparkSession, root: str | Refreshed, as_of=views.AS_OF
     return list(tables)
 
 
+class KeptTables:
+    """The cleaned tables of a folder, each worked out once for all views over them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.entries = stored(journal.clean_entries(snapshot(spark, root, "journal_entries"), "tags"))
+        tables = {"clean_moods": journal.moods_table, "clean_tags": journal.tags_table, "clean_tag_groups": journal.tag_groups_table,
+                  "clean_goals": journal.goals_table, "clean_goal_entries": journal.goal_entries_table,
+                  "clean_prefs": journal.prefs_table, "clean_sleep": clean_sleep}
+        self.others = {name: stored(compute(spark, root)) for name, compute in tables.items()}
+
+    def table(self, name: str) -> DataFrame:
+        if name == "entry_tags":
+            return journal.entry_tags(self.entries)
+        return {"tagged_entries": self.entries, "clean_entries": self.entries.drop("tags"), **self.others}[name]
+
+
 def publish_views(spark: SparkSession, root: str, as_of=views.AS_OF, days=views.DAYS) -> DataFrame:
-    """Publish the views and list how many rows each holds for each owner.
+    """Publish the views over the tables as they are now, and list how many rows each holds for each owner.
 
     Views are counted one after another: a single plan over all of them would weigh on the driver.
     """
     counts = [materialise(spark.table(name).groupBy("owner_id").agg(F.count("*").alias("row_count"))
                           .select(F.lit(name).alias("view_name"), "owner_id", "row_count"))
-              for name in register_views(spark, root, as_of, days) if name not in HELPERS]
+              for name in register_views(spark, KeptTables(spark, root), as_of, days) if name not in HELPERS]
     return reduce(DataFrame.unionByName, counts)
