@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lifelog import schemas
+from lifelog.session import spread
 from lifelog.sources.tables import latest_names, read_landed
 
 MEMBER = "backup.journal"
@@ -25,6 +26,9 @@ REQUIRED_PREF_KEYS = ("AUTO_BACKUP_IS_ON", "LAST_DAYS_IN_ROWS_NUMBER", "DAYS_IN_
 # Reasons a file is rejected, in the order they are checked.
 REJECT_REASONS = ("not_zip", "no_backup_member", "bad_payload", "missing_collection", "missing_pref")
 
+#: Characters of decoded text that a Python worker gathers before it passes them on.
+MOST_HELD = 4_000_000
+
 _NAME = r"^backup_([0-9]{4})_([0-9]{2})_([0-9]{2})\.journal\z"
 
 DECODED = StructType([
@@ -74,6 +78,7 @@ def gate_new(picked: DataFrame, landed: DataFrame) -> DataFrame:
 def _make_decoder():
     """Build the per-file decoder as a closure, so it ships to executors by value."""
     member, collections, pref_keys, reasons = MEMBER, COLLECTIONS, REQUIRED_PREF_KEYS, REJECT_REASONS
+    columns, most_held = DECODED.names, MOST_HELD
 
     def decode_file(content):
         """(reject reason, JSON text) of one backup's bytes; reason None when it decodes."""
@@ -113,16 +118,20 @@ def _make_decoder():
         return None, text
 
     def decode_batches(batches):
-        """mapInPandas body: decode each file of each Arrow batch."""
+        """mapInPandas body: decode each file, and pass texts on before they fill the memory."""
         import pandas
 
         for batch in batches:
-            out = [decode_file(c) for c in batch["content"]]
-            yield pandas.DataFrame({
-                "path": batch["path"], "owner_id": batch["owner_id"],
-                "file_name": batch["file_name"],
-                "reason": [r for r, _ in out], "payload": [t for _, t in out],
-            })
+            out, held = [], 0
+            for row in batch.itertuples(index=False):
+                reason, text = decode_file(row.content)
+                out.append((row.path, row.owner_id, row.file_name, reason, text))
+                held += len(text or "")
+                if held >= most_held:
+                    yield pandas.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            if out:
+                yield pandas.DataFrame(out, columns=columns)
 
     return decode_file, decode_batches
 
@@ -138,7 +147,7 @@ def decode(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     wanted = chosen.select("path", "file_name")
     content = files.select("path", "owner_id", "content").join(wanted, "path")
-    decoded = content.select("path", "owner_id", "file_name", "content").mapInPandas(
+    decoded = spread(content, "owner_id", "path").select("path", "owner_id", "file_name", "content").mapInPandas(
         _decode_batches, DECODED)
     return decoded.select("path", "owner_id", "file_name", "reason",
                           F.from_json("payload", schemas.BACKUP_DOCUMENT).alias("doc"))

@@ -5,6 +5,7 @@ import io
 import json
 import zipfile
 
+import pandas as pd
 import pytest
 
 from lifelog.sources import backups
@@ -122,6 +123,16 @@ def test_archive_holds_one_folder_per_owner_and_minute(spark, scratch):
     assert folders == {f"snapshot=20240701_000{m}/owner_id={o}" for m in (0, 1) for o in (1, 2)}
 
 
+def test_decoded_texts_are_passed_on_in_pieces():
+    """A batch of many backups never lies decoded in memory as a whole."""
+    note = "x" * (backups.MOST_HELD // 2)
+    content = landed.backup(dayEntries=[{"id": 1, "note": note}])
+    batch = pd.DataFrame({"path": list("abcde"), "owner_id": 1, "file_name": "f", "content": [content] * 4 + [b"broken"]})
+    pieces = list(backups._decode_batches(iter([batch])))
+    assert [list(p["path"]) for p in pieces] == [["a", "b"], ["c", "d"], ["e"]]
+    assert list(pieces[2]["reason"]) == ["not_zip"]
+
+
 def test_any_damage_to_a_compressed_backup_is_a_reject():
     """Every single flipped byte of a made-up compressed backup gives a reason or a document."""
     buf = io.BytesIO()
