@@ -13,7 +13,7 @@ from lifelog import schemas
 from lifelog.operators import journal
 from lifelog.operators.journal import prefs_table
 from lifelog.plans.stores import store_root
-from lifelog.session import materialise
+from lifelog.session import materialise, spread
 from lifelog.sources import backups, store
 from lifelog.sources.tables import latest_names, read_landed
 from lifelog.sources.versions import Store
@@ -79,6 +79,8 @@ def snapshot_rows(files: DataFrame, fresh: DataFrame, key: str, root: str | None
         current = table.join(fresh.where("landed"), ["owner_id", "backup_name"], "left_semi")
         rows = rows.unionByName(current.withColumn("place", F.lit(0)))
     values = F.struct(*[c for c in rows.columns if c not in ("owner_id", "backup_name", "id", "place")])
+    if key == "dayEntries":
+        rows = spread(rows, "owner_id", "id")  # else long notes would be sorted before the shuffle, too
     first = rows.groupBy("owner_id", "backup_name", "id").agg(F.min_by(values, "place").alias("_v"))
     return first.select("owner_id", "backup_name", "id", "_v.*")
 
