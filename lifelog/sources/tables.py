@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifelog import schemas
+from lifelog.session import spread
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,7 +61,7 @@ def latest_names(raw: DataFrame) -> DataFrame:
     return raw.groupBy("owner_id").agg(F.max("backup_name").alias("backup_name"))
 
 
-def current_snapshot(raw: DataFrame, key: list[str] | tuple[str, ...] = ("id",)) -> DataFrame:
+def current_snapshot(raw: DataFrame, key: list[str] | tuple[str, ...] = ("id",), large: bool = False) -> DataFrame:
     """Rows of each owner's newest snapshot, exact copies once.
 
     Backup names of one owner sort by their date, so the newest is the
@@ -68,13 +69,14 @@ def current_snapshot(raw: DataFrame, key: list[str] | tuple[str, ...] = ("id",))
     one row per owner, and a semi join keeps the matching rows; adaptive
     execution broadcasts that small side when it measures small, and splits a
     hot owner's partitions when it does not. Rows equal in owner, snapshot
-    and key are copies, so one per key remains.
+    and key are copies, so one per key remains. Rows of a ``large`` table are sorted
+    for that in many small tasks, and only after the shuffle.
     """
     latest = latest_names(raw)
     current = raw.join(latest, ["owner_id", "backup_name"], "left_semi")
-    return current.dropDuplicates(["owner_id", *key])
+    return (spread(current, "owner_id", *key) if large else current).dropDuplicates(["owner_id", *key])
 
 
 def snapshot(spark: SparkSession, root: str, name: str, key=("id",)) -> DataFrame:
     """The current snapshot of a landed journal table."""
-    return current_snapshot(read_landed(spark, root, name), key)
+    return current_snapshot(read_landed(spark, root, name), key, large=name == "journal_entries")
